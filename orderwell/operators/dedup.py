@@ -1,7 +1,7 @@
 """Removing repeated keys from a batch.
 
 Both survivors are chosen by a total order (``export_id`` then ``line_no`` by
-default), so every recomputation of the batch keeps the same rows: the gate,
+default, then every other column), so every recomputation of the batch keeps the same rows: the gate,
 the quarantine and the loads all see one batch even if a task is retried.
 
 ``row_number() = 1`` over a key lets Spark insert a partial
@@ -17,12 +17,15 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwell.functions.ordering import total_order
+
 ORDER_KEY = "OrderID"
 ARRIVAL_ORDER = ("export_id", "line_no")
 
 
 def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    ordering = total_order(df.columns, [F.col(c).asc_nulls_last() for c in order], [*keys, *order])
+    window = Window.partitionBy(*keys).orderBy(*ordering)
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
 
 

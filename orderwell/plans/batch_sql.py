@@ -48,25 +48,32 @@ RULES_SQL = (
 
 REASON_SQL = "concat_ws('; ', " + ", ".join(f"CASE WHEN {p} THEN '{label}' END" for label, p in RULES_SQL) + ")"
 
-BATCH_CTE = """batch AS (
-  SELECT * EXCLUDE (_rank) FROM (
-    SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY export_id, line_no) AS _rank
-    FROM order_feed) WHERE _rank = 1
-)"""
+def tie_break(columns: str, skip: tuple[str, ...]) -> str:
+    """The remaining columns ascending with NULL last: the repeatable tie-break of every survivor."""
+    return ", ".join(f"{c.strip()} ASC NULLS LAST" for c in columns.split(",") if c.strip() not in skip)
 
-ANNOTATED_CTE = BATCH_CTE + f""",
-annotated AS (SELECT *, {REASON_SQL} AS quarantine_reason FROM batch)"""
 
 FEED_COLUMNS = (
     "OrderID, CustomerName, Email, ProductName, Quantity, UnitPrice, TotalAmount, "
     "OrderDate, Region, Status, Discount, export_id, line_no, Channel"
 )
 
+FEED_ORDER = "export_id ASC NULLS LAST, line_no ASC NULLS LAST, " + tie_break(FEED_COLUMNS, ("OrderID", "export_id", "line_no"))
+
+BATCH_CTE = f"""batch AS (
+  SELECT * EXCLUDE (_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY {FEED_ORDER}) AS _rank
+    FROM order_feed) WHERE _rank = 1
+)"""
+
+ANNOTATED_CTE = BATCH_CTE + f""",
+annotated AS (SELECT *, {REASON_SQL} AS quarantine_reason FROM batch)"""
+
 DEDUP_BY_KEY_SQL = f"WITH {BATCH_CTE} SELECT {FEED_COLUMNS} FROM batch"
 
 KEEP_FIRST_PER_KEY_SQL = f"""
 SELECT {FEED_COLUMNS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY export_id, line_no) AS _rank
+  SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY {FEED_ORDER}) AS _rank
   FROM order_feed WHERE OrderID IS NOT NULL) WHERE _rank = 1
 UNION ALL
 SELECT {FEED_COLUMNS} FROM order_feed WHERE OrderID IS NULL
@@ -132,7 +139,8 @@ SELECT {_SCORE_COLUMNS} FROM (
 QUALITY_BY_EXPORT_SQL = f"""
 WITH per_file AS (
   SELECT * EXCLUDE (_rank) FROM (
-    SELECT *, row_number() OVER (PARTITION BY export_id, OrderID ORDER BY line_no) AS _rank
+    SELECT *, row_number() OVER (PARTITION BY export_id, OrderID
+      ORDER BY line_no ASC NULLS LAST, {tie_break(FEED_COLUMNS, ("OrderID", "export_id", "line_no"))}) AS _rank
     FROM order_feed) WHERE _rank = 1
 ), annotated AS (SELECT *, {REASON_SQL} AS quarantine_reason FROM per_file)
 SELECT export_id, {_SCORE_COLUMNS} FROM (
