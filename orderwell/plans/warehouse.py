@@ -98,17 +98,31 @@ class Warehouse:
         location = self.path(table, f"v-{uuid.uuid4().hex}")
         data = df.sortWithinPartitions(*partition_by, *sort_within) if (partition_by or sort_within) else df
         data.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+        self.switch_to(table, location, partition_by)
+        if comment is not None:
+            self.comment(table, comment)
+
+    def switch_to(self, table: str, location: str, partition_by: Sequence[str] = ()) -> None:
+        """Points ``table`` at fully written files in ``location`` (creating it when absent).
+
+        A plain table switches in one ``ALTER TABLE ... SET LOCATION``. A table
+        laid out in partition folders is registered anew over the new folder
+        and its partitions recovered from the layout; its old files stay, so a
+        failure in between loses no data.
+        """
         name = self.name(table)
-        if self.exists(table) and self.read(table).schema == self.spark.read.parquet(location).schema:
+        schema = self.spark.read.parquet(location).schema
+        if not partition_by and self.exists(table) and self.read(table).schema == schema:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(location)}'")
         else:
             if self.exists(table):
                 self.spark.sql(f"DROP TABLE {name}")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            self.spark.sql(f"CREATE TABLE {name} USING parquet{parts} LOCATION '{_quote(location)}'")
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{_quote(location)}'")
+            if partition_by:
+                self.spark.sql(f"MSCK REPAIR TABLE {name}")
         self.spark.catalog.refreshTable(name)
-        if comment is not None:
-            self.comment(table, comment)
 
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Adds ``df`` to ``table`` by column name, creating the table when absent.
