@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderwell.operators import dedup, ledger, loads, models, quality
 from orderwell.operators.history import history_for_days as read_days
 from orderwell.plans import jobs, params
+from orderwell.plans.backfill import backfill
 from orderwell.plans import loads as sinks
 from orderwell.plans.batch_queries import batch, clean_split, feed
 from orderwell.plans.history_queries import tagged_clean
@@ -180,3 +181,10 @@ def legacy_script_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.create(spark)
     jobs.legacy_script_load(wh, feed(spark, folder), "orders", wh.path("quarantine", f"run_id={params.RUN_ID}"))
     return wh.read("orders")
+
+
+def export_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state after loading every export day in turn, each day its own gated run."""
+    wh = open_warehouse(spark, folder, STORE, HISTORY, LEDGER)
+    backfill(jobs.Sinks(wh), feed(spark, folder), per_file=False)
+    return wh.read(jobs.STORE)

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the write-path queries: what each table holds afterwards."""
 
+from orderwell.plans.batch_sql import FEED_COLUMNS, REASON_SQL, tie_break
 from orderwell.plans.history_sql import CLEAN_CTE, ORDER_COLUMNS, RUN_ID_SQL, RUN_TIME_SQL, _staged
 from orderwell.plans.model_sql import STAGED_CTE, STORE_COLUMNS, _ID_NOT_POSITIVE
 
@@ -73,3 +74,50 @@ SELECT {HISTORY_COLUMNS} FROM order_history
 WHERE NOT (SELECT passed FROM scored) OR OrderID IS NULL OR OrderID NOT IN (SELECT OrderID FROM batch_keys)
 UNION ALL
 SELECT {ORDER_COLUMNS}, {RUN_ID_SQL}, {RUN_TIME_SQL}, {RUN_DAY_SQL} FROM clean WHERE (SELECT passed FROM scored)"""
+
+
+def _backfill_sql(per_file: bool) -> str:
+    """Current state after one gated run per export day (or file), in run order."""
+    day = ("coalesce(try_strptime(regexp_extract(export_id, 'orders_([0-9]{8})', 1), '%Y%m%d')::DATE, "
+           "DATE '1970-01-01')")
+    if per_file:
+        label = "export_id"
+        offset = "coalesce(try_cast(nullif(regexp_extract(export_id, '^shop([0-9]+)/', 1), '') AS BIGINT), 0)"
+    else:
+        label = f"strftime({day}, '%Y-%m-%d')"
+        offset = "0"
+    order = "export_id ASC NULLS LAST, line_no ASC NULLS LAST, " + tie_break(FEED_COLUMNS, ("OrderID", "export_id", "line_no"))
+    return f"""WITH runs AS (
+  SELECT *, {label} AS _run,
+    md5('orders:' || {label}) AS _h,
+    make_timestamptz(epoch_us(({day})::TIMESTAMP) + ({offset} + 6 * 3600)::BIGINT * 1000000) AS loaded_at
+  FROM order_feed),
+tagged AS (
+  SELECT * EXCLUDE (_h), substr(_h, 1, 8) || '-' || substr(_h, 9, 4) || '-' || substr(_h, 13, 4) || '-' ||
+         substr(_h, 17, 4) || '-' || substr(_h, 21, 12) AS run_id
+  FROM runs),
+per_run AS (
+  SELECT * EXCLUDE (_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY _run, OrderID ORDER BY {order}) AS _rank FROM tagged)
+  WHERE _rank = 1),
+annotated AS (SELECT *, {REASON_SQL} AS quarantine_reason FROM per_run),
+scores AS (
+  SELECT _run, count(*) AS total, count(*) FILTER (WHERE quarantine_reason <> '') AS invalid
+  FROM annotated GROUP BY _run),
+clean AS (
+  SELECT a.* FROM annotated a JOIN scores s USING (_run)
+  WHERE a.quarantine_reason = '' AND (s.total - s.invalid) * 100.0 >= 80.0 * s.total),
+latest AS (
+  SELECT * EXCLUDE (_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY loaded_at DESC) AS _rank
+    FROM clean WHERE OrderID IS NOT NULL) WHERE _rank = 1)
+SELECT {STORE_COLUMNS} FROM order_store
+WHERE OrderID IS NULL OR OrderID NOT IN (SELECT OrderID FROM latest)
+UNION ALL SELECT {STORE_COLUMNS} FROM latest
+UNION ALL SELECT {STORE_COLUMNS} FROM clean WHERE OrderID IS NULL"""
+
+
+EXPORT_BACKFILL_SQL = _backfill_sql(per_file=False)
+
+# Streaming ingestion ends in the same state as a backfill with one run per file.
+FEED_STREAM_INGEST_SQL = _backfill_sql(per_file=True)

@@ -30,6 +30,7 @@ CASES = [
     (j.strict_gated_load, js.STRICT_GATED_LOAD_SQL),
     (j.dual_upsert_load, js.DUAL_UPSERT_LOAD_SQL),
     (j.legacy_script_load, bs.DEDUP_BY_KEY_SQL),
+    (j.export_backfill, js.EXPORT_BACKFILL_SQL),
 ]
 
 
