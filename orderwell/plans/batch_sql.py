@@ -194,3 +194,9 @@ WHERE Status IS NOT NULL AND Status <> 'Cancelled' GROUP BY Status
 """
 
 SCHEMA_GATE_SQL = f"SELECT {FEED_COLUMNS} FROM order_feed"
+
+# The feed as bulk-load text: every column as it is, line numbers as text.
+CSV_EXPORT_SQL = (
+    "SELECT OrderID, CustomerName, Email, ProductName, Quantity, UnitPrice, TotalAmount, OrderDate, Region, "
+    "Status, Discount, export_id, CAST(line_no AS VARCHAR) AS line_no, Channel FROM order_feed"
+)
