@@ -200,3 +200,15 @@ CSV_EXPORT_SQL = (
     "SELECT OrderID, CustomerName, Email, ProductName, Quantity, UnitPrice, TotalAmount, OrderDate, Region, "
     "Status, Discount, export_id, CAST(line_no AS VARCHAR) AS line_no, Channel FROM order_feed"
 )
+
+# Export files read back as text: empty texts become NULL.
+FEED_CSV_READ_SQL = (
+    "SELECT " + ", ".join(f"nullif(CAST({c} AS VARCHAR), '') AS {c}" for c in _ALL_FEED) + " FROM order_feed"
+)
+
+# Rows written before the Channel column existed read NULL there.
+EVOLVE_APPEND_SQL = (
+    "SELECT " + ", ".join(c for c in _ALL_FEED if c != "Channel")
+    + ", CASE WHEN coalesce(try_strptime(regexp_extract(export_id, 'orders_([0-9]{8})', 1), '%Y%m%d')::DATE, "
+    "DATE '1970-01-01') >= DATE '2026-03-01' THEN Channel END AS Channel FROM order_feed"
+)

@@ -137,3 +137,27 @@ RUN_HEALTH_DAILY_SQL = """SELECT CAST(recorded_at AS DATE) AS run_date, count(*)
   coalesce(sum(row_count) FILTER (WHERE success), 0)::BIGINT AS clean_rows,
   min(quality_score) AS min_quality_score
 FROM pipeline_runs GROUP BY 1"""
+
+_SNAPSHOT_TIME = "TIMESTAMPTZ '2026-01-04 00:00:00+00'"
+
+_ORDER_DATE = (
+    "CASE WHEN regexp_matches(OrderDate, '\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z') "
+    "THEN try_strptime(OrderDate, '%Y-%m-%d')::DATE END"
+)
+
+SCD2_SNAPSHOT_SQL = f"""WITH source AS ({_UNIQUE_SOURCE}),
+opens AS (SELECT OrderID, Status FROM order_snapshot WHERE valid_to IS NULL),
+changes AS (
+  SELECT s.OrderID, CASE WHEN o.OrderID IS NULL THEN 'new'
+                         WHEN s.Status IS DISTINCT FROM o.Status THEN 'changed' ELSE 'unchanged' END AS change
+  FROM source s LEFT JOIN opens o USING (OrderID))
+SELECT {SNAPSHOT_COLUMNS} FROM order_snapshot WHERE valid_to IS NOT NULL
+UNION ALL
+SELECT {STORE_COLUMNS}, order_date, scd_id, updated_at, valid_from,
+  CASE WHEN OrderID IN (SELECT OrderID FROM changes WHERE change = 'changed') THEN {_SNAPSHOT_TIME} END AS valid_to
+FROM order_snapshot WHERE valid_to IS NULL
+UNION ALL
+SELECT {STORE_COLUMNS}, {_ORDER_DATE} AS order_date,
+  md5(OrderID || '|' || epoch_us({_SNAPSHOT_TIME})::VARCHAR) AS scd_id,
+  {_SNAPSHOT_TIME} AS updated_at, {_SNAPSHOT_TIME} AS valid_from, NULL::TIMESTAMPTZ AS valid_to
+FROM source WHERE OrderID IN (SELECT OrderID FROM changes WHERE change <> 'unchanged')"""

@@ -41,6 +41,7 @@ CASES = [
     (h.status_transitions, hs.STATUS_TRANSITIONS_SQL),
     (h.snapshot_changes, hs.SNAPSHOT_CHANGES_SQL),
     (h.run_health_daily, hs.RUN_HEALTH_DAILY_SQL),
+    (h.scd2_snapshot, hs.SCD2_SNAPSHOT_SQL),
 ]
 
 
