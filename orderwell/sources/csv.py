@@ -32,10 +32,13 @@ def _text_options(reader, header: bool):
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Export CSV files with a header, every column as text and nothing trimmed or parsed.
 
+    Every file under ``path`` is read, however deep (exports arrive as
+    ``shopNNN/orders_YYYYMMDD.csv``), and folder names never become columns.
     Empty fields read as NULL; a missing path raises. Files holding quoted
     line breaks must be read whole, so each file is one task.
     """
-    df = _text_options(spark.read, header=True).option("inferSchema", "false").csv(path)
+    reader = _text_options(spark.read, header=True).option("inferSchema", "false")
+    df = reader.option("recursiveFileLookup", "true").csv(path)
     return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
