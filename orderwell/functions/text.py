@@ -39,7 +39,12 @@ UNSIGNED_PATTERN = r"\A[0-9]+\.?[0-9]*\z"
 # Optional minus, digits, optional point followed by digits.
 SIGNED_DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
-_EDGE_SPACE = rf"\A[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z"
+# The same white space characters as a plain set, for trimming without a regex.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # ISO calendar date text, YYYY-MM-DD.
 _ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -52,8 +57,12 @@ def _col(c: Column | str) -> Column:
 
 
 def has_placeholder(c: Column | str) -> Column:
-    """True when the text holds ``{...}`` without a line feed inside; False for NULL."""
-    return F.coalesce(_col(c).cast("string").rlike(PLACEHOLDER_PATTERN), F.lit(False))
+    """True when the text holds ``{...}`` without a line feed inside; False for NULL.
+
+    The byte search for ``{`` runs first, so most values never reach the regex.
+    """
+    c = _col(c).cast("string")
+    return F.coalesce(c.contains("{") & c.rlike(PLACEHOLDER_PATTERN), F.lit(False))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -74,7 +83,7 @@ def to_number(c: Column | str) -> Column:
     ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
     """
     c = _col(c).cast("string")
-    parsed = F.regexp_replace(c, _EDGE_SPACE, "").try_cast("double")
+    parsed = F.btrim(c, F.lit(WHITE_SPACE_CHARS)).try_cast("double")
     return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(parsed) < F.lit(_INF)), parsed)
 
 

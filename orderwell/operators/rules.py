@@ -91,16 +91,15 @@ def _email() -> Rule:
 
 def _non_negative(col: str) -> Rule:
     def build() -> Column:
-        value = to_number(col)
-        return value.isNull() | (value < F.lit(0.0))
+        # NULL (missing or not a number) and negative both fail; one parse per row.
+        return F.coalesce(to_number(col) < F.lit(0.0), F.lit(True))
 
     return Rule(f"bad_numeric:{col}", (col,), build)
 
 
 def _discount_range() -> Rule:
     def build() -> Column:
-        value = to_number("Discount")
-        return value.isNull() | ~value.between(F.lit(0.0), F.lit(100.0))
+        return F.coalesce(~to_number("Discount").between(F.lit(0.0), F.lit(100.0)), F.lit(True))
 
     return Rule("bad_discount", ("Discount",), build)
 
