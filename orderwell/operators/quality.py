@@ -94,6 +94,20 @@ def breakdown(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     return counts.select(F.inline(pairs)).where(F.col("failed_rows") > 0)
 
 
+def breakdown_by_group(df: DataFrame, group: str, rules: list[Rule] | None = None) -> DataFrame:
+    """Failed rows per value of ``group`` and rule label; zero counts left out.
+
+    One aggregate with a ``count_if`` per rule, partial per task, then each
+    group's row is unpivoted.
+    """
+    rules = applicable(df, order_rules() if rules is None else rules)
+    counts = df.groupBy(group).agg(*[F.count_if(r.predicate()).alias(flag_column(i)) for i, r in enumerate(rules)])
+    pairs = F.array(
+        *[F.struct(F.lit(r.label).alias("rule"), F.col(flag_column(i)).alias("failed_rows")) for i, r in enumerate(rules)]
+    )
+    return counts.select(group, F.inline(pairs)).where(F.col("failed_rows") > 0)
+
+
 def clean_rows(annotated: DataFrame) -> DataFrame:
     """Rows that no rule flags, without the reason column."""
     return annotated.where(~is_invalid()).drop(REASON_COLUMN)

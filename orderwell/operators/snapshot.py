@@ -102,7 +102,12 @@ def snapshot_as_of(snapshot: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def time_in_status(snapshot: DataFrame, key: str = "OrderID") -> DataFrame:
-    """Per version: whole seconds it lasted (NULL while open) and the status that followed."""
+    """Per version: whole seconds it lasted (NULL while open) and the status that followed.
+
+    "Next" is by ``valid_from`` within the key, so this is a window per key;
+    a key holds one row per status version, which the refresh schedule bounds
+    (one version per refresh at most), however many rows the table has.
+    """
     window = Window.partitionBy(key).orderBy("valid_from")
     return snapshot.select(
         key,

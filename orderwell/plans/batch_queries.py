@@ -8,9 +8,12 @@ removed (first by export file, then line).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderwell.functions.exports import export_day, storefront
 from orderwell.operators import dedup, profile, quality, rules
 from orderwell.operators.contract import schema_gate
+from orderwell.operators.trends import storefront_quality_drift as drift
 from orderwell.sources.tables import FEED, read_table
 
 
@@ -145,3 +148,24 @@ def schema_gate_query(spark: SparkSession, folder: str) -> DataFrame:
     """The feed, once its columns pass the schema gate (models included)."""
     return schema_gate(feed(spark, folder), for_models=True)
 
+
+
+def _per_file_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.dedup_by_key(feed(spark, folder), order=("line_no",), within=("export_id",))
+
+
+def rule_failures_by_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed rows per export file and rule label, each file deduplicated on its own."""
+    return quality.breakdown_by_group(_per_file_batch(spark, folder), "export_id")
+
+
+def storefront_quality_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per storefront and day, the file's score against the storefront's trailing score."""
+    per_file = quality.quality_by_group(quality.annotate(_per_file_batch(spark, folder)), "export_id")
+    shaped = per_file.select(
+        storefront("export_id").alias("storefront"),
+        export_day("export_id").alias("export_day"),
+        "total_rows",
+        "clean_rows",
+    )
+    return drift(shaped)

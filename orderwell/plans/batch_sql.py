@@ -212,3 +212,37 @@ EVOLVE_APPEND_SQL = (
     + ", CASE WHEN coalesce(try_strptime(regexp_extract(export_id, 'orders_([0-9]{8})', 1), '%Y%m%d')::DATE, "
     "DATE '1970-01-01') >= DATE '2026-03-01' THEN Channel END AS Channel FROM order_feed"
 )
+
+_PER_FILE_CTE = f"""per_file AS (
+  SELECT * EXCLUDE (_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY export_id, OrderID
+      ORDER BY line_no ASC NULLS LAST, {tie_break(FEED_COLUMNS, ("OrderID", "export_id", "line_no"))}) AS _rank
+    FROM order_feed) WHERE _rank = 1
+)"""
+
+RULE_FAILURES_BY_EXPORT_SQL = f"""
+WITH {_PER_FILE_CTE}
+SELECT export_id, rule, failed_rows FROM (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT export_id, '{label}' AS rule, count(*) FILTER (WHERE {p})::BIGINT AS failed_rows FROM per_file GROUP BY export_id"
+    for label, p in RULES_SQL
+) + "\n) WHERE failed_rows > 0"
+
+_EXPORT_DAY = (
+    "coalesce(try_strptime(regexp_extract(export_id, 'orders_([0-9]{8})', 1), '%Y%m%d')::DATE, DATE '1970-01-01')"
+)
+
+STOREFRONT_QUALITY_DRIFT_SQL = f"""
+WITH {_PER_FILE_CTE},
+annotated AS (SELECT *, {REASON_SQL} AS quarantine_reason FROM per_file),
+files AS (
+  SELECT regexp_extract(export_id, '^([^/]*)/', 1) AS storefront, {_EXPORT_DAY} AS export_day,
+         count(*)::BIGINT AS total_rows, count(*) FILTER (WHERE quarantine_reason = '')::BIGINT AS clean_rows
+  FROM annotated GROUP BY export_id),
+scored AS (
+  SELECT *, clean_rows * 100.0 / total_rows AS score,
+    sum(clean_rows) OVER w * 100.0 / sum(total_rows) OVER w AS trailing_score
+  FROM files WINDOW w AS (PARTITION BY storefront ORDER BY export_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT storefront, export_day, total_rows, clean_rows, score::DOUBLE AS score, trailing_score::DOUBLE AS trailing_score,
+  coalesce(score < trailing_score - 10.0, false) AS dropped
+FROM scored"""

@@ -30,6 +30,8 @@ CASES = [
     (q.numeric_coercion_report, sql.NUMERIC_COERCION_REPORT_SQL),
     (q.raw_status_counts, sql.RAW_STATUS_COUNTS_SQL),
     (q.schema_gate_query, sql.SCHEMA_GATE_SQL),
+    (q.rule_failures_by_export, sql.RULE_FAILURES_BY_EXPORT_SQL),
+    (q.storefront_quality_drift, sql.STOREFRONT_QUALITY_DRIFT_SQL),
 ]
 
 
