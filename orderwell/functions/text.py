@@ -83,7 +83,9 @@ def to_number(c: Column | str) -> Column:
     ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
     """
     c = _col(c).cast("string")
-    parsed = F.btrim(c, F.lit(WHITE_SPACE_CHARS)).try_cast("double")
+    # The cast itself trims characters up to U+0020; only text with other
+    # white space at its edges (no-break space and the like) needs the trim.
+    parsed = F.coalesce(c.try_cast("double"), F.btrim(c, F.lit(WHITE_SPACE_CHARS)).try_cast("double"))
     return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(parsed) < F.lit(_INF)), parsed)
 
 

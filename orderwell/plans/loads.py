@@ -11,6 +11,7 @@ import logging
 import uuid
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,23 @@ def _empty(df: DataFrame) -> bool:
     return df.isEmpty()
 
 
+class _Held:
+    """Keeps a batch cached while a load checks it and writes it, so it is computed once.
+
+    Cached blocks lost with an executor are recomputed from the batch's plan,
+    which is deterministic, so the load still sees the same rows.
+    """
+
+    def __init__(self, df: DataFrame):
+        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __enter__(self) -> DataFrame:
+        return self.df
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()
+
+
 def keyed_upsert(wh: Warehouse, table: str, batch: DataFrame, key: str = "OrderID") -> None:
     """Replaces stored rows whose key is in ``batch``, then adds the batch rows.
 
@@ -39,10 +57,11 @@ def keyed_upsert(wh: Warehouse, table: str, batch: DataFrame, key: str = "OrderI
     """
     if key not in batch.columns:
         raise loads.MissingKeyError(f"batch has no key column {key!r}")
-    if _empty(batch):
-        return
-    stored = wh.read(table)
-    wh.replace(table, loads.keyed_upsert(stored, batch.select(*stored.columns), key))
+    with _Held(batch) as held:
+        if _empty(held):
+            return
+        stored = wh.read(table)
+        wh.replace(table, loads.keyed_upsert(stored, held.select(*stored.columns), key))
 
 
 def staged_upsert(wh: Warehouse, table: str, batch: DataFrame, run_id: str, key: str = "OrderID",
@@ -67,9 +86,10 @@ def staged_upsert(wh: Warehouse, table: str, batch: DataFrame, run_id: str, key:
 
 def table_append(wh: Warehouse, table: str, batch: DataFrame) -> None:
     """Adds every batch row; creates the table from the batch's columns when absent; empty adds nothing."""
-    if _empty(batch):
-        return
-    wh.append(table, batch)
+    with _Held(batch) as held:
+        if _empty(held):
+            return
+        wh.append(table, held)
 
 
 def history_append(wh: Warehouse, table: str, tagged: DataFrame) -> None:
@@ -82,18 +102,25 @@ def history_append(wh: Warehouse, table: str, tagged: DataFrame) -> None:
     rows = loads.as_history_rows(tagged)
     if wh.exists(table):
         rows = loads.skip_committed_run(rows, wh.read(table))
-    if _empty(rows):
-        return
-    if not wh.exists(table) or not wh.owns(table):
-        current = wh.read(table).unionByName(rows) if wh.exists(table) else rows
-        wh.replace(table, current, partition_by=("load_date",), sort_within=HISTORY_LAYOUT)
-        return
-    wh.append(table, rows, partition_by=("load_date",))
+    with _Held(rows) as held:
+        if _empty(held):
+            return
+        if not wh.exists(table) or not wh.owns(table):
+            current = wh.read(table).unionByName(held) if wh.exists(table) else held
+            lay_out_history(wh, table, current)
+            return
+        wh.append(table, held, partition_by=("load_date",))
 
 
 def lay_out_history(wh: Warehouse, table: str, history: DataFrame) -> None:
-    """Stores a history table in the warehouse in the day-folder layout."""
-    wh.replace(table, history, partition_by=("load_date",), sort_within=HISTORY_LAYOUT)
+    """Stores a history table in the warehouse in the day-folder layout.
+
+    Rows are range-partitioned on day, run and key before the write, so each
+    task writes a contiguous, sorted slice: a few balanced files per day
+    instead of one small file per day from every task.
+    """
+    laid = history.repartitionByRange("load_date", *HISTORY_LAYOUT)
+    wh.replace(table, laid, partition_by=("load_date",), sort_within=HISTORY_LAYOUT)
 
 
 def table_overwrite(wh: Warehouse, table: str, df: DataFrame, comment: str = MODEL_COMMENT) -> None:
