@@ -17,7 +17,7 @@ def _values(spark, column, values, fn):
 
 
 def test_lenient_numbers(spark):
-    good = [" 12.50", "1e3", "-5.00", "+.5", "7.", "0", "-0", "12.5 "]
+    good = [" 12.50", "1e3", "-5.00", "+.5", "7.", "0", "-0", "12.5\xa0", "\xa012.5", "12\u3000", "\x1c3"]
     bad = ["NaN", "inf", "Infinity", "$12.00", "1,299.00", "10%", "", "abc", "1d", "0x1p3", "12\n3", "1e999", None]
     assert all(v is not None for v in _values(spark, "x", good, text.to_number))
     assert all(v is None for v in _values(spark, "x", bad, text.to_number))
@@ -30,8 +30,8 @@ def test_final_line_break_fails_strict_patterns(spark):
 
 
 def test_blank_uses_unicode_white_space(spark):
-    blank = ["", " ", "\t", " ", "　", "\x1c", "\r\n"]
-    not_blank = [".", "{MISSING}", "a ", "​"]
+    blank = ["", " ", "\t", "\xa0", "\u3000", "\x1c", "\r\n"]
+    not_blank = [".", "{MISSING}", "a ", "\u200b"]
     assert all(_values(spark, "x", blank, text.is_blank))
     assert not any(_values(spark, "x", not_blank, text.is_blank))
     assert _values(spark, "x", [None], text.is_blank) == [True]
