@@ -75,12 +75,11 @@ def scd2_refresh(snapshot: DataFrame, source: DataFrame, at: dt.datetime, key: s
     Raises ``SnapshotTimeError`` when ``at`` is earlier than the latest
     ``updated_at``; a rerun at the same time changes nothing.
     """
-    last = snapshot.agg(F.max("updated_at")).first()[0]
-    if last is not None:
-        last_utc = last if last.tzinfo else last.replace(tzinfo=dt.timezone.utc)
-        at_utc = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
-        if at_utc < last_utc:
-            raise SnapshotTimeError(f"snapshot time {at} is earlier than the last snapshot {last}")
+    last = snapshot.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+    at_utc = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+    at_micros = round(at_utc.timestamp() * 1_000_000)
+    if last is not None and at_micros < last:
+        raise SnapshotTimeError(f"snapshot time {at} is earlier than the last snapshot")
     when = F.lit(at).cast("timestamp")
     changes = snapshot_changes(source, snapshot, key)
     closing = changes.where(F.col("change") == "changed").select(key, F.lit(True).alias("_close"))

@@ -114,3 +114,20 @@ def test_date_spine(spark):
     first = models.date_spine(spark).agg(F.min("date_day"), F.max("date_day")).first()
     assert (first[0], first[1]) == (dt.date(2026, 1, 1), dt.date(2030, 12, 30))
     assert models.date_spine(spark, dt.date(2026, 1, 2), dt.date(2026, 1, 1)).count() == 0
+
+
+def test_snapshot_refresh_rejects_an_earlier_time(spark, sf001):
+    import pytest
+
+    from orderwell.operators import snapshot
+    from orderwell.sources.tables import SNAPSHOT, STORE, read_table
+
+    snap = read_table(spark, sf001, SNAPSHOT)
+    source = snapshot.unique_source(read_table(spark, sf001, STORE))
+    with pytest.raises(snapshot.SnapshotTimeError):
+        snapshot.scd2_refresh(snap, source, dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc))
+    last = snap.agg(F.max("updated_at")).first()[0]
+    once = snapshot.scd2_refresh(snap, source, dt.datetime(2026, 1, 4, tzinfo=dt.timezone.utc))
+    again = snapshot.scd2_refresh(once, source, dt.datetime(2026, 1, 4, tzinfo=dt.timezone.utc))
+    assert last is not None
+    assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()
