@@ -7,8 +7,6 @@ each result can be checked before any table changes.
 from __future__ import annotations
 
 import datetime as dt
-from typing import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +85,3 @@ def skip_committed_run(batch: DataFrame, target: DataFrame, run_column: str = "r
     runs = target.select(run_column).where(F.col(run_column).isNotNull()).distinct()
     return batch.join(runs, run_column, "left_anti").select(*batch.columns)
 
-
-def layout_columns(key: str = "OrderID") -> Sequence[str]:
-    """Sort order inside each history day: run, then key."""
-    return ("run_id", key)

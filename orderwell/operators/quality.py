@@ -18,8 +18,7 @@ from orderwell.operators.rules import (
     audit_rules,
     flag_column,
     order_rules,
-    reason_from_flags,
-    with_rule_flags,
+    with_reasons,
 )
 
 DEFAULT_THRESHOLD = 80.0
@@ -29,11 +28,7 @@ REPORT_SCHEMA = "total_rows bigint, invalid_rows bigint, clean_rows bigint, qual
 
 def annotate(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """The batch plus ``quarantine_reason``: labels of failed rules, empty when clean."""
-    rules = applicable(df, order_rules() if rules is None else rules)
-    flagged = with_rule_flags(df, rules)
-    return flagged.withColumn(REASON_COLUMN, reason_from_flags(rules)).drop(
-        *[flag_column(i) for i in range(len(rules))]
-    )
+    return with_reasons(df, rules)
 
 
 def is_invalid(reason: str = REASON_COLUMN) -> Column:

@@ -8,7 +8,6 @@ removed (first by export file, then line).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderwell.functions.exports import export_day, storefront
 from orderwell.operators import dedup, profile, quality, rules

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.operators import dedup, ledger, loads, models, quality
+from orderwell.operators import ledger, loads, models, quality
 from orderwell.operators.history import history_for_days as read_days
 from orderwell.plans import jobs, params
 from orderwell.plans.backfill import backfill
 from orderwell.plans import loads as sinks
-from orderwell.plans.batch_queries import batch, clean_split, feed
+from orderwell.plans.batch_queries import batch, feed
 from orderwell.plans.history_queries import tagged_clean
 from orderwell.plans.warehouse import Warehouse
 from orderwell.sources import csv
