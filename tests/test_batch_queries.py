@@ -39,3 +39,13 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, odd, query, reference):
     for folder in (sf001, odd):
         assert_same(query(spark, folder), duck(folder), reference)
+
+
+def test_approximate_profile_is_within_five_percent(spark, sf001, odd):
+    for folder in (sf001, odd):
+        exact = {r["column_name"]: (r["null_pct"], r["distinct_count"]) for r in q.profile_columns(spark, folder).collect()}
+        approx = {r["column_name"]: (r["null_pct"], r["approx_distinct"]) for r in q.profile_columns_approx(spark, folder).collect()}
+        assert exact.keys() == approx.keys()
+        for name, (pct, count) in exact.items():
+            assert approx[name][0] == pct
+            assert abs(approx[name][1] - count) <= 0.05 * max(count, 1), name
