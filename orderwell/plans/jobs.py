@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
@@ -30,6 +31,9 @@ HISTORY = "order_history"
 LEDGER = "pipeline_runs"
 TABLE_NAME = "orders"
 
+# Model tables written at the same time.
+MODEL_THREADS = 4
+
 # The six model tables rebuilt after a load, in build order.
 MODEL_TABLES = (
     "staged_orders",
@@ -119,10 +123,13 @@ def load_sinks(sinks_: Sinks, clean: DataFrame, run_id: str, at: dt.datetime, hi
         sinks.history_append(sinks_.wh, sinks_.history, tagged)
 
 
-def model_refresh(wh: Warehouse, store: DataFrame) -> DataFrame:
+def model_refresh(wh: Warehouse, store: DataFrame, threads: int = MODEL_THREADS) -> DataFrame:
     """Rebuilds the six models from current state, each replacing its table, and returns their sizes.
 
-    The sizes come from one job over the six new tables.
+    The staged model is written first; the five models built on it are then
+    written concurrently, ``threads`` Spark jobs at a time, so small models
+    do not leave the cluster idle. The sizes come from one job over the six
+    new tables.
     """
     staged = models.staged_orders(store)
     wh.replace("staged_orders", staged, comment=sinks.MODEL_COMMENT)
@@ -134,8 +141,10 @@ def model_refresh(wh: Warehouse, store: DataFrame) -> DataFrame:
         "order_percentages": models.order_percentages(built),
         "date_spine": models.date_spine(wh.spark),
     }
-    for name, df in derived.items():
-        wh.replace(name, df, comment=sinks.MODEL_COMMENT)
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        pending = [pool.submit(wh.replace, name, df, comment=sinks.MODEL_COMMENT) for name, df in derived.items()]
+        for job in pending:
+            job.result()
     sizes = None
     for name in MODEL_TABLES:
         one = wh.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
