@@ -95,7 +95,7 @@ class CheckSuiteFailed(RuntimeError):
 
 
 def assert_suite_passes(suite: DataFrame) -> None:
-    """Raises ``CheckSuiteFailed`` naming the failed checks; reads only the six result rows."""
+    """Raises ``CheckSuiteFailed`` naming the failed checks; only the failed check rows (at most six) reach the driver."""
     failed = [r["check"] for r in suite.where(~F.col("passed")).collect()]
     if failed:
         raise CheckSuiteFailed("data checks failed: " + ", ".join(failed))

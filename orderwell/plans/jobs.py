@@ -106,7 +106,7 @@ def store_rows_for_run(sinks_: Sinks, clean: DataFrame, run_id: str, at: dt.date
     """The tagged clean rows to upsert; NULL-key rows a replay already stored are not added again."""
     tagged = loads.as_store_rows(loads.tag_run(clean, run_id, at))
     stored = sinks_.wh.read(sinks_.store)
-    already = stored.where(F.col("OrderID").isNull() & (F.col("run_id") == F.lit(run_id))).limit(1).count() > 0
+    already = not stored.where(F.col("OrderID").isNull() & (F.col("run_id") == F.lit(run_id))).isEmpty()
     return tagged.where(F.col("OrderID").isNotNull()) if already else tagged
 
 
@@ -252,6 +252,7 @@ def strict_gated_load(
     wh = sinks_.wh
     schema_gate(batch)
     scored = score_batch(sinks_, batch, run_id, threshold)
+    # One row per batch column reaches the driver, for the run log.
     for row in profile_columns(scored.rows.drop(rules.REASON_COLUMN)).collect():
         log.info("profile %s", row.asDict())
     if not scored.passed:
