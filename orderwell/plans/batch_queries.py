@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwell.functions.exports import export_day, storefront
 from orderwell.operators import dedup, profile, quality, rules
-from orderwell.operators.contract import schema_gate
+from orderwell.operators.schema import schema_gate
 from orderwell.operators.trends import storefront_quality_drift as drift
 from orderwell.sources.tables import FEED, read_table
 

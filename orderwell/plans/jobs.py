@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.operators import checks, dedup, loads, models, quality, rules
-from orderwell.operators.contract import schema_gate
+from orderwell.operators.schema import schema_gate
 from orderwell.operators.ledger import LEDGER_SCHEMA, RESULT_COLUMNS, new_records, run_record
 from orderwell.operators.profile import profile_columns
 from orderwell.plans import loads as sinks

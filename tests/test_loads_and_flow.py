@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderwell.operators import loads
-from orderwell.operators.contract import SchemaError, schema_gate
+from orderwell.operators.schema import SchemaError, schema_gate
 from orderwell.operators.ledger import run_record
 from orderwell.plans import jobs
 from orderwell.plans import loads as sinks
