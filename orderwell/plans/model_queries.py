@@ -83,5 +83,5 @@ def check_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_scan_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state read whole, in parallel slices by load time."""
-    return table_scan(spark, table_path(folder, STORE), slice_column="loaded_at", slices=8)
+    """Current state read whole, in parallel file splits."""
+    return table_scan(spark, table_path(folder, STORE))

@@ -26,11 +26,13 @@ def table_scan(
     slice_column: str | None = None,
     slices: int | None = None,
 ) -> DataFrame:
-    """Reads a stored table whole, optionally cut into ``slices`` ranges of ``slice_column``.
+    """Reads a stored table whole, in parallel slices.
 
-    The Parquet reader already splits files into parallel tasks; range
-    slicing additionally lays rows out by the column (every row exactly once),
-    which suits a later range filter or merge on it.
+    The Parquet reader already cuts files into parallel splits, so a plain
+    read costs no shuffle. With ``slice_column`` the rows are additionally
+    range-partitioned into ``slices`` ranges of that column (every row
+    exactly once), which costs one shuffle and suits a later range filter or
+    merge on the column.
     """
     df = spark.read.parquet(path)
     if slice_column and slices:

@@ -59,3 +59,13 @@ def test_no_python_evaluation(spark, sf001):
 def test_watermark_is_a_literal_filter_on_the_scan(spark, sf001):
     text = plan(hq.above_watermark(spark, sf001))
     assert "GreaterThan(OrderID,ORD" in text
+
+
+def test_table_scan_slices_keep_every_row_once(spark, sf001):
+    from orderwell.sources.tables import STORE, table_path, table_scan
+
+    plain = table_scan(spark, table_path(sf001, STORE))
+    assert "Exchange" not in plan(plain)
+    sliced = table_scan(spark, table_path(sf001, STORE), slice_column="loaded_at", slices=5)
+    assert sliced.rdd.getNumPartitions() <= 5
+    assert plain.exceptAll(sliced).isEmpty() and sliced.exceptAll(plain).isEmpty()
