@@ -188,3 +188,10 @@ def export_backfill(spark: SparkSession, folder: str) -> DataFrame:
     wh = open_warehouse(spark, folder, STORE, HISTORY, LEDGER)
     backfill(jobs.Sinks(wh), feed(spark, folder), per_file=False)
     return wh.read(jobs.STORE)
+
+
+def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """History rewritten into few large sorted files per load day, every row unchanged."""
+    wh = open_warehouse(spark, folder, HISTORY)
+    sinks.compact_history(wh, jobs.HISTORY)
+    return wh.read(jobs.HISTORY)

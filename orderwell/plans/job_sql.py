@@ -121,3 +121,6 @@ EXPORT_BACKFILL_SQL = _backfill_sql(per_file=False)
 
 # Streaming ingestion ends in the same state as a backfill with one run per file.
 FEED_STREAM_INGEST_SQL = _backfill_sql(per_file=True)
+
+# Compaction changes files, never rows.
+HISTORY_COMPACTION_SQL = f"SELECT {HISTORY_COLUMNS} FROM order_history"

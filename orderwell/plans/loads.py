@@ -112,15 +112,32 @@ def history_append(wh: Warehouse, table: str, tagged: DataFrame) -> None:
         wh.append(table, held, partition_by=("load_date",))
 
 
-def lay_out_history(wh: Warehouse, table: str, history: DataFrame) -> None:
+def lay_out_history(wh: Warehouse, table: str, history: DataFrame, rows_per_file: int = 1_000_000) -> None:
     """Stores a history table in the warehouse in the day-folder layout.
 
     Rows are range-partitioned on day, run and key before the write, so each
     task writes a contiguous, sorted slice: a few balanced files per day
-    instead of one small file per day from every task.
+    instead of one small file per day from every task. The files go to a new
+    folder and the table switches once.
     """
-    laid = history.repartitionByRange("load_date", *HISTORY_LAYOUT)
-    wh.replace(table, laid, partition_by=("load_date",), sort_within=HISTORY_LAYOUT)
+    laid = history.repartitionByRange("load_date", *HISTORY_LAYOUT).sortWithinPartitions("load_date", *HISTORY_LAYOUT)
+    location = wh.path(table, f"v-{uuid.uuid4().hex}")
+    (
+        laid.write.mode("errorifexists")
+        .option("maxRecordsPerFile", str(rows_per_file))
+        .partitionBy("load_date")
+        .parquet(location)
+    )
+    wh.switch_to(table, location, partition_by=("load_date",))
+
+
+def compact_history(wh: Warehouse, table: str, rows_per_file: int = 1_000_000) -> None:
+    """Rewrites a history table into few, large, sorted files per load day; no row changes.
+
+    Readers never see a mix of compacted and uncompacted days: the table
+    switches to the rewritten folder in one step.
+    """
+    lay_out_history(wh, table, wh.read(table), rows_per_file)
 
 
 def table_overwrite(wh: Warehouse, table: str, df: DataFrame, comment: str = MODEL_COMMENT) -> None:
