@@ -52,15 +52,26 @@ def _require_key(df: DataFrame, key: str) -> None:
         raise MissingKeyError(f"batch has no key column {key!r}")
 
 
-def surviving_rows(stored: DataFrame, batch: DataFrame, key: str = "OrderID") -> DataFrame:
+def surviving_rows(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: str = "OrderID",
+    partitions: int | None = None,
+) -> DataFrame:
     """Stored rows a load leaves alone: NULL keys, and keys the batch does not hold.
 
     NULL-key rows never join anything, so they skip the shuffle instead of
     all hashing to one partition; the rest is a left anti join that adaptive
-    execution turns into a broadcast when the batch keys prove small.
+    execution turns into a broadcast when the batch keys prove small. When
+    the stored table is bucketed on the key into ``partitions`` buckets, the
+    batch keys are hashed into the same number of partitions, so the stored
+    side joins bucket by bucket without being shuffled.
     """
     _require_key(batch, key)
-    keyed = stored.where(F.col(key).isNotNull()).join(incoming_keys(batch, key), key, "left_anti")
+    keys = incoming_keys(batch, key)
+    if partitions:
+        keys = keys.repartition(partitions, key)
+    keyed = stored.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
     return keyed.select(*stored.columns).unionByName(stored.where(F.col(key).isNull()))
 
 
@@ -71,13 +82,24 @@ def replaced_rows(stored: DataFrame, batch: DataFrame, key: str = "OrderID") ->
     return hit.agg(F.count(F.lit(1)).alias("replaced_rows"))
 
 
-def keyed_upsert(stored: DataFrame, batch: DataFrame, key: str = "OrderID") -> DataFrame:
+def keyed_upsert(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: str = "OrderID",
+    partitions: int | None = None,
+) -> DataFrame:
     """The table after replacing stored rows whose key is in the batch, then adding the batch.
 
     Repeated and NULL batch keys are all added; stored NULL-key rows stay.
+    With ``partitions`` (the stored table's bucket count) the added rows are
+    hashed on the key into as many partitions, so a bucketed write gets one
+    file per bucket from each side.
     """
     _require_key(batch, key)
-    return surviving_rows(stored, batch, key).unionByName(batch.select(*stored.columns))
+    added = batch.select(*stored.columns)
+    if partitions:
+        added = added.repartition(partitions, key)
+    return surviving_rows(stored, batch, key, partitions).unionByName(added)
 
 
 def skip_committed_run(batch: DataFrame, target: DataFrame, run_column: str = "run_id") -> DataFrame:

@@ -49,11 +49,21 @@ class _Held:
         self.df.unpersist()
 
 
-def keyed_upsert(wh: Warehouse, table: str, batch: DataFrame, key: str = "OrderID") -> None:
+def keyed_upsert(
+    wh: Warehouse,
+    table: str,
+    batch: DataFrame,
+    key: str = "OrderID",
+    bucketed: bool = True,
+) -> None:
     """Replaces stored rows whose key is in ``batch``, then adds the batch rows.
 
     An empty batch changes nothing; a batch without the key column raises
-    before anything is read.
+    before anything is read. The new table is bucketed on the key, so the
+    next upsert reads it already hash-partitioned and shuffles only the
+    batch, not the whole table. A table keeps its bucket count; a table
+    bucketed for the first time gets ``spark.sql.shuffle.partitions``
+    buckets, the partition count the cluster is sized for.
     """
     if key not in batch.columns:
         raise loads.MissingKeyError(f"batch has no key column {key!r}")
@@ -61,7 +71,14 @@ def keyed_upsert(wh: Warehouse, table: str, batch: DataFrame, key: str = "OrderI
         if _empty(held):
             return
         stored = wh.read(table)
-        wh.replace(table, loads.keyed_upsert(stored, held.select(*stored.columns), key))
+        spec = wh.bucket_spec(table)
+        current = spec[1] if spec and spec[0] == key else None
+        buckets = current or int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+        wh.replace(
+            table,
+            loads.keyed_upsert(stored, held.select(*stored.columns), key, current),
+            bucket_by=(key, buckets) if bucketed else None,
+        )
 
 
 def staged_upsert(wh: Warehouse, table: str, batch: DataFrame, run_id: str, key: str = "OrderID",

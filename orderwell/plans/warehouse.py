@@ -75,6 +75,15 @@ class Warehouse:
     def owns(self, table: str) -> bool:
         return self.location.split(":", 1)[-1] in self.table_location(table)
 
+    def bucket_spec(self, table: str) -> tuple[str, int] | None:
+        """``(column, buckets)`` when the table is bucketed on one column, else None."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        info = {r["col_name"]: r["data_type"] for r in rows}
+        if "Num Buckets" not in info:
+            return None
+        column = info.get("Bucket Columns", "").strip("[]` ")
+        return (column, int(info["Num Buckets"]))
+
     def adopt(self, table: str, path: str) -> None:
         """Registers existing Parquet data as ``table`` without copying or changing it."""
         self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{_quote(path)}'")
@@ -93,16 +102,41 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
         comment: str | None = None,
+        bucket_by: tuple[str, int] | None = None,
     ) -> None:
-        """Writes ``df`` to a new folder, then switches ``table`` to it in one catalog step."""
+        """Writes ``df`` to a new folder, then switches ``table`` to it in one catalog step.
+
+        With ``bucket_by=(column, n)`` the files are hash-bucketed and sorted
+        on the column, so later joins and aggregates on it read the table
+        already partitioned and shuffle only their other side.
+        """
         location = self.path(table, f"v-{uuid.uuid4().hex}")
-        data = df.sortWithinPartitions(*partition_by, *sort_within) if (partition_by or sort_within) else df
-        data.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
-        self.switch_to(table, location, partition_by)
+        if bucket_by:
+            column, buckets = bucket_by
+            scratch = self.name(f"{table}__write_{uuid.uuid4().hex[:12]}")
+            (
+                df.write.mode("errorifexists")
+                .bucketBy(buckets, column)
+                .sortBy(column)
+                .option("path", location)
+                .saveAsTable(scratch)
+            )
+            # The scratch entry only named the files while writing; dropping it keeps them.
+            self.spark.sql(f"DROP TABLE {scratch}")
+        else:
+            data = df.sortWithinPartitions(*partition_by, *sort_within) if (partition_by or sort_within) else df
+            data.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+        self.switch_to(table, location, partition_by, bucket_by)
         if comment is not None:
             self.comment(table, comment)
 
-    def switch_to(self, table: str, location: str, partition_by: Sequence[str] = ()) -> None:
+    def switch_to(
+        self,
+        table: str,
+        location: str,
+        partition_by: Sequence[str] = (),
+        bucket_by: tuple[str, int] | None = None,
+    ) -> None:
         """Points ``table`` at fully written files in ``location`` (creating it when absent).
 
         A plain table switches in one ``ALTER TABLE ... SET LOCATION``. A table
@@ -112,13 +146,17 @@ class Warehouse:
         """
         name = self.name(table)
         schema = self.spark.read.parquet(location).schema
-        if not partition_by and self.exists(table) and self.read(table).schema == schema:
+        if not partition_by and self.exists(table) and self.read(table).schema == schema and (
+            self.bucket_spec(table) == bucket_by
+        ):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(location)}'")
         else:
             if self.exists(table):
                 self.spark.sql(f"DROP TABLE {name}")
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            if bucket_by:
+                parts += f" CLUSTERED BY (`{bucket_by[0]}`) SORTED BY (`{bucket_by[0]}`) INTO {bucket_by[1]} BUCKETS"
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{_quote(location)}'")
             if partition_by:
                 self.spark.sql(f"MSCK REPAIR TABLE {name}")
