@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderwell.functions.arithmetic import percent_1dp
 from orderwell.operators.rules import (
     REASON_COLUMN,
+    REASON_SEPARATOR,
     Rule,
     applicable,
     audit_rules,
@@ -65,6 +66,34 @@ def quality_report(annotated: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     return counts.select(*score_columns(F.col("_total"), F.col("_invalid"), threshold))
 
 
+def report_with_breakdown(
+    annotated: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    labels: list[str] | None = None,
+) -> DataFrame:
+    """The gate report plus ``breakdown``, a map from label to failed rows, in one aggregate.
+
+    Labels are matched in the stored reason text, so a batch that was
+    written once with its reasons needs no second pass over its flags.
+    Labels with no failures are left out of the map.
+    """
+    labels = [r.label for r in order_rules()] if labels is None else labels
+    parts = F.split(F.col(REASON_COLUMN), REASON_SEPARATOR)
+    counts = annotated.agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.count_if(is_invalid()).alias("_invalid"),
+        *[F.count_if(F.array_contains(parts, F.lit(label))).alias(f"_l{i}") for i, label in enumerate(labels)],
+    )
+    pairs = F.filter(
+        F.array(*[F.struct(F.lit(label).alias("k"), F.col(f"_l{i}").alias("v")) for i, label in enumerate(labels)]),
+        lambda p: p["v"] > 0,
+    )
+    return counts.select(
+        *score_columns(F.col("_total"), F.col("_invalid"), threshold),
+        F.map_from_entries(pairs).alias("breakdown"),
+    )
+
+
 def quality_by_group(annotated: DataFrame, group: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The report per value of ``group`` (for example per export file)."""
     counts = annotated.groupBy(group).agg(

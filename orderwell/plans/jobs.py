@@ -87,7 +87,7 @@ def score_batch(sinks_: Sinks, batch: DataFrame, run_id: str, threshold: float =
     sinks_.wh.drop(staging)
     sinks_.wh.save_managed(staging, annotated)
     rows = sinks_.wh.read(staging)
-    report = quality.quality_report(rows, threshold).first().asDict()
+    report = quality.report_with_breakdown(rows, threshold).first().asDict()
     log.info("run %s scored %s", run_id, report)
     return Scored(rows, report)
 
