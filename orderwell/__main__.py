@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--run-id", default=None)
     daily.add_argument("--at", default=None, help="load time, ISO 8601 (default: now, UTC)")
     daily.add_argument("--threshold", type=float, default=80.0)
+    daily.add_argument("--target-date", default=None, help="day the run is for (a label; never filters)")
     daily.add_argument("--dry-run", action="store_true")
     args = parser.parse_args(argv)
 
@@ -54,7 +55,14 @@ def main(argv: list[str] | None = None) -> int:
     run_id = args.run_id or str(uuid.uuid4())
     at = _parse_time(args.at) if args.at else dt.datetime.now(dt.timezone.utc)
     row = jobs.daily_gated_load(
-        jobs.Sinks(wh), batch, run_id, at, threshold=args.threshold, dry_run=args.dry_run, raise_errors=False
+        jobs.Sinks(wh),
+        batch,
+        run_id,
+        at,
+        threshold=args.threshold,
+        dry_run=args.dry_run,
+        raise_errors=False,
+        target_date=dt.date.fromisoformat(args.target_date) if args.target_date else None,
     ).first()
     print(row.asDict() if row else {"run_id": run_id, "dry_run": True})
     return 0 if row is None or row["success"] else 1

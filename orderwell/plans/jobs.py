@@ -199,9 +199,12 @@ def daily_gated_load(
     threshold: float = quality.DEFAULT_THRESHOLD,
     dry_run: bool = False,
     raise_errors: bool = True,
+    target_date: dt.date | None = None,
 ) -> DataFrame:
     """The deployed daily job; returns the run's ledger row.
 
+    ``target_date`` labels the run in the log only; it never filters the batch.
+
     Dedup, score and quarantine the batch; a failed gate loads nothing and
     records the score. A passed gate upserts current state, appends
     history, rebuilds the models and runs the data checks. Any error after
@@ -210,6 +213,7 @@ def daily_gated_load(
     nothing.
     """
     wh = sinks_.wh
+    log.info("run %s for %s", run_id, target_date or at.date())
     if dry_run:
         log.info("dry run %s: nothing read or written", run_id)
         return _no_rows(wh)

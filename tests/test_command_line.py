@@ -28,7 +28,7 @@ def test_daily_command_records_a_run(spark, sf0001, capsys):
 def test_dry_run_command_writes_nothing(spark, sf0001, capsys):
     code = main(
         [
-            "daily", "--dry-run",
+            "daily", "--dry-run", "--target-date", "2026-07-01",
             "--feed", os.path.join(sf0001, "order_feed.parquet"), "--format", "parquet",
             "--store", os.path.join(sf0001, "order_store.parquet"),
         ]
