@@ -48,3 +48,18 @@ def test_csv_export_round_trip(spark, sf001, odd):
         assert back.columns == original.columns
         assert back.count() == original.count()
         assert back.exceptAll(original).isEmpty() and original.exceptAll(back).isEmpty()
+
+
+def test_backfill_rerun_changes_nothing(spark, sf0001):
+    from orderwell.plans import jobs
+    from orderwell.plans.backfill import backfill
+    from orderwell.sources.tables import HISTORY, LEDGER, STORE
+
+    wh = j.open_warehouse(spark, sf0001, STORE, HISTORY, LEDGER)
+    sinks_ = jobs.Sinks(wh)
+    backfill(sinks_, j.feed(spark, sf0001))
+    store, history, ledger = (sorted(map(str, wh.read(t).collect())) for t in (jobs.STORE, jobs.HISTORY, jobs.LEDGER))
+    backfill(sinks_, j.feed(spark, sf0001))
+    assert sorted(map(str, wh.read(jobs.STORE).collect())) == store
+    assert sorted(map(str, wh.read(jobs.HISTORY).collect())) == history
+    assert sorted(map(str, wh.read(jobs.LEDGER).collect())) == ledger
