@@ -141,8 +141,9 @@ class Warehouse:
 
         A plain table switches in one ``ALTER TABLE ... SET LOCATION``. A table
         laid out in partition folders is registered anew over the new folder
-        and its partitions recovered from the layout; its old files stay, so a
-        failure in between loses no data.
+        and its partitions recovered from the layout under a scratch name, then
+        renamed into place; its old files stay, so a failure in between loses
+        no data.
         """
         name = self.name(table)
         schema = self.spark.read.parquet(location).schema
@@ -151,15 +152,22 @@ class Warehouse:
         ):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(location)}'")
         else:
-            if self.exists(table):
-                self.spark.sql(f"DROP TABLE {name}")
+            # The new table is registered, and its partitions recovered, under a
+            # scratch name first; the live name is then gone only between a drop
+            # and a rename, two catalog steps that read no files.
+            staged = f"{table}__next_{uuid.uuid4().hex[:12]}"
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
             if bucket_by:
                 parts += f" CLUSTERED BY (`{bucket_by[0]}`) SORTED BY (`{bucket_by[0]}`) INTO {bucket_by[1]} BUCKETS"
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{_quote(location)}'")
+            self.spark.sql(
+                f"CREATE TABLE {self.name(staged)} ({columns}) USING parquet{parts} LOCATION '{_quote(location)}'"
+            )
             if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {name}")
+                self.spark.sql(f"MSCK REPAIR TABLE {self.name(staged)}")
+            if self.exists(table):
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {name}")
         self.spark.catalog.refreshTable(name)
 
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
