@@ -24,6 +24,7 @@ ARRIVAL_ORDER = ("export_id", "line_no")
 
 
 def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    order = [c for c in order if c in df.columns]
     ordering = total_order(df.columns, [F.col(c).asc_nulls_last() for c in order], [*keys, *order])
     window = Window.partitionBy(*keys).orderBy(*ordering)
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
@@ -37,7 +38,7 @@ def dedup_by_key(
 ) -> DataFrame:
     """One row per key value, all NULL keys together counting as one key.
 
-    The survivor is the first row in ``order``; ``within`` adds grouping
+    The survivor is the first row in those columns of ``order`` that the batch has; ``within`` adds grouping
     columns, so that for example each export file is deduplicated on its own.
     """
     return _first_per_key(df, [*within, key], order)

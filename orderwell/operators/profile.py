@@ -59,7 +59,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def profile_columns_approx(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
+def profile_columns_approx(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """As ``profile_columns`` with a HyperLogLog++ distinct estimate, one pass, no shuffle of values."""
     columns = list(df.columns if columns is None else columns)
     if not columns:

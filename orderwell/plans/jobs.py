@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
@@ -65,10 +66,11 @@ class Sinks:
 
 @dataclass
 class Scored:
-    """A batch fixed in a staging table, with its flags and its gate report."""
+    """A batch fixed in a staging table of its own, with its flags and its gate report."""
 
     rows: DataFrame
     report: dict
+    staging: str
 
     @property
     def passed(self) -> bool:
@@ -83,17 +85,18 @@ def score_batch(sinks_: Sinks, batch: DataFrame, run_id: str, threshold: float =
     the dedup.
     """
     annotated = quality.annotate(dedup.dedup_by_key(batch))
-    staging = f"batch_{run_id.replace('-', '_')}"
-    sinks_.wh.drop(staging)
+    # A new name for each attempt: files that a killed one left are in nobody's way.
+    staging = f"batch_{run_id.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
     sinks_.wh.save_managed(staging, annotated)
     rows = sinks_.wh.read(staging)
     report = quality.report_with_breakdown(rows, threshold).first().asDict()
     log.info("run %s scored %s", run_id, report)
-    return Scored(rows, report)
+    return Scored(rows, report, staging)
 
 
-def release(sinks_: Sinks, run_id: str) -> None:
-    sinks_.wh.drop(f"batch_{run_id.replace('-', '_')}")
+def release(sinks_: Sinks, scored: Scored | None) -> None:
+    if scored is not None:
+        sinks_.wh.drop(scored.staging)
 
 
 def quarantine(sinks_: Sinks, scored: Scored, run_id: str) -> None:
@@ -163,13 +166,22 @@ def record_run(wh: Warehouse, ledger: str, record: DataFrame) -> None:
         log.exception("could not record run in ledger %s", ledger)
 
 
-def ledger_row(wh: Warehouse, ledger: str, run_id: str) -> DataFrame:
-    """The ledger row of ``run_id`` in the job result columns."""
-    return wh.read(ledger).where(F.col("run_id") == F.lit(run_id)).select(*RESULT_COLUMNS)
+def ledger_row(wh: Warehouse, ledger: str, run_id: str, record: DataFrame | None = None) -> DataFrame:
+    """The ledger row of ``run_id`` in the job result columns; ``record``, if given, where the ledger has none."""
+    if record is None:
+        return wh.read(ledger).where(F.col("run_id") == F.lit(run_id)).select(*RESULT_COLUMNS)
+    try:
+        stored = wh.read(ledger).where(F.col("run_id") == F.lit(run_id)).select(*RESULT_COLUMNS)
+        if not stored.isEmpty():
+            return stored
+    except Exception:
+        log.exception("could not read ledger %s", ledger)
+    return record.select(*RESULT_COLUMNS)
 
 
 def _record(wh: Warehouse, ledger: str, run_id: str, at: dt.datetime, report: dict | None, success: bool,
-            row_count: int | None = None) -> None:
+            row_count: int | None = None) -> DataFrame:
+    """Records the run and returns its ledger row."""
     spark = wh.spark
     if report is None:
         rec = run_record(spark, run_id, TABLE_NAME, 0, False, at)
@@ -185,6 +197,7 @@ def _record(wh: Warehouse, ledger: str, run_id: str, at: dt.datetime, report: di
             report["invalid_rows"],
         )
     record_run(wh, ledger, rec)
+    return ledger_row(wh, ledger, run_id, rec)
 
 
 def _no_rows(wh: Warehouse) -> DataFrame:
@@ -217,28 +230,26 @@ def daily_gated_load(
     if dry_run:
         log.info("dry run %s: nothing read or written", run_id)
         return _no_rows(wh)
-    report = None
+    scored = None
     try:
         frame = batch() if callable(batch) else batch
         schema_gate(frame, for_models=True)
         scored = score_batch(sinks_, frame, run_id, threshold)
-        report = scored.report
         quarantine(sinks_, scored, run_id)
         if not scored.passed:
-            _record(wh, sinks_.ledger, run_id, at, report, success=False)
-            release(sinks_, run_id)
-            return ledger_row(wh, sinks_.ledger, run_id)
+            return _record(wh, sinks_.ledger, run_id, at, scored.report, success=False)
         load_sinks(sinks_, quality.clean_rows(scored.rows), run_id, at)
         model_refresh(wh, wh.read(sinks_.store))
         checks.assert_suite_passes(checks.check_suite(wh.read("staged_orders")))
-        _record(wh, sinks_.ledger, run_id, at, report, success=True)
-        release(sinks_, run_id)
+        return _record(wh, sinks_.ledger, run_id, at, scored.report, success=True)
     except Exception:
         log.exception("run %s crashed", run_id)
-        _record(wh, sinks_.ledger, run_id, at, None, success=False)
+        row = _record(wh, sinks_.ledger, run_id, at, None, success=False)
         if raise_errors:
             raise
-    return ledger_row(wh, sinks_.ledger, run_id)
+        return row
+    finally:
+        release(sinks_, scored)
 
 
 def strict_gated_load(
@@ -256,17 +267,18 @@ def strict_gated_load(
     wh = sinks_.wh
     schema_gate(batch)
     scored = score_batch(sinks_, batch, run_id, threshold)
-    # One row per batch column reaches the driver, for the run log.
-    for row in profile_columns(scored.rows.drop(rules.REASON_COLUMN)).collect():
-        log.info("profile %s", row.asDict())
-    if not scored.passed:
-        _record(wh, sinks_.ledger, run_id, at, scored.report, success=False)
-        release(sinks_, run_id)
-        raise GateFailed(f"run {run_id} scored {scored.report['quality_score']}, below {threshold}")
-    load_sinks(sinks_, quality.clean_rows(scored.rows), run_id, at)
-    _record(wh, sinks_.ledger, run_id, at, scored.report, success=True)
-    release(sinks_, run_id)
-    return ledger_row(wh, sinks_.ledger, run_id)
+    try:
+        # One row per batch column reaches the driver, for the run log.
+        for row in profile_columns(scored.rows.drop(rules.REASON_COLUMN)).collect():
+            log.info("profile %s", row.asDict())
+        quarantine(sinks_, scored, run_id)
+        if not scored.passed:
+            _record(wh, sinks_.ledger, run_id, at, scored.report, success=False)
+            raise GateFailed(f"run {run_id} scored {scored.report['quality_score']}, below {threshold}")
+        load_sinks(sinks_, quality.clean_rows(scored.rows), run_id, at)
+        return _record(wh, sinks_.ledger, run_id, at, scored.report, success=True)
+    finally:
+        release(sinks_, scored)
 
 
 def dual_upsert_load(
@@ -278,10 +290,12 @@ def dual_upsert_load(
 ) -> bool:
     """The earlier entry point: on a passed gate, upsert both current state and history by key."""
     scored = score_batch(sinks_, batch, run_id, threshold)
-    quarantine(sinks_, scored, run_id)
-    if scored.passed:
-        load_sinks(sinks_, quality.clean_rows(scored.rows), run_id, at, history_upsert=True)
-    release(sinks_, run_id)
+    try:
+        quarantine(sinks_, scored, run_id)
+        if scored.passed:
+            load_sinks(sinks_, quality.clean_rows(scored.rows), run_id, at, history_upsert=True)
+    finally:
+        release(sinks_, scored)
     return scored.passed
 
 

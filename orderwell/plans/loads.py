@@ -13,7 +13,7 @@ from typing import Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.operators import loads
@@ -90,7 +90,7 @@ def staged_upsert(wh: Warehouse, table: str, batch: DataFrame, run_id: str, key:
     """
     if key not in batch.columns:
         raise loads.MissingKeyError(f"batch has no key column {key!r}")
-    staging = f"staging_{run_id.replace('-', '_')}"
+    staging = f"staging_{run_id.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
     wh.save_managed(staging, batch)
     try:
         staged = wh.read(staging)
@@ -188,18 +188,37 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Writes ``df`` to ``path`` unless a previous attempt already did; returns whether it wrote.
 
     Never overwrites: a retried run finds its own earlier output and keeps
-    it. Any other write error propagates and fails the job.
+    it. An attempt that failed left no ``_SUCCESS`` file; its rows are then
+    written next to what it left, unless that holds rows already. Any other
+    write error propagates and fails the job.
     """
     try:
         df.write.mode("errorifexists").format(fmt).save(path)
         return True
     except AnalysisException as err:
         if "PATH_ALREADY_EXISTS" in str(err) or "already exists" in str(err):
-            log.info("output %s already written by an earlier attempt", path)
-            return False
+            if _complete(df.sparkSession, path):
+                log.info("output %s already written by an earlier attempt", path)
+                return False
+            if _holds_rows(df.sparkSession, path, fmt):
+                raise RuntimeError(f"{path} holds part of an unfinished write; move it away and run again") from err
+            df.write.mode("append").format(fmt).save(path)
+            return True
         raise
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _holds_rows(spark: SparkSession, path: str, fmt: str) -> bool:
+    try:
+        return not spark.read.format(fmt).load(path).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def quarantine_write(quarantine_root: str, invalid: DataFrame, run_id: str) -> str | None:
     """Writes a run's invalid rows with their reasons to ``<root>/run_id=<R>``; nothing when there are none."""
     if _empty(invalid):

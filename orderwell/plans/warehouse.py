@@ -7,29 +7,41 @@ table at it: readers see the old table or the new one, never a mix. Tables
 can also adopt existing read-only data; the first write to such a table
 rewrites it into the warehouse instead of touching the original files.
 
+A warehouse that is opened by name outlives its session. Each replaced table
+first publishes a small record of its new folder, written as a whole or not at all;
+opening the warehouse registers the last record of every table. A run that dies
+while it switches a table thus leaves the old version or the new one.
+
 The root folder comes from the session's ``spark.checkpoint.dir``, a folder
-shared by the whole cluster.
+shared by the whole cluster, unless a caller names one.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import tempfile
 import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+# Folder of a lasting warehouse that holds each table's records.
+RECORDS = "_published"
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; a local folder is set only when none is configured."""
+    """The cluster's checkpoint folder. Only a session in one process gets a local one when none is configured."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             root = current
+        elif not spark.sparkContext.master.startswith(("local[", "local-")) and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         else:
             root = tempfile.mkdtemp(prefix="orderwell-")
             spark.sparkContext.setCheckpointDir(root)
@@ -47,6 +59,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = f"{root.rstrip('/')}/{database}"
+        self.lasting = False
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None, prefix: str = "orderwell") -> "Warehouse":
@@ -56,6 +69,46 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(wh.location)}'")
         return wh
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, database: str = "orderwell") -> "Warehouse":
+        """The lasting warehouse in ``<root>/<database>``, with its tables as last published; made if absent."""
+        wh = cls(spark, root, database)
+        wh.lasting = True
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(wh.location)}'")
+        for table, record in wh.published().items():
+            if not wh.exists(table):
+                wh._register(table, **record)
+        return wh
+
+    def published(self) -> dict[str, dict]:
+        """The last complete record of each table: its folder and layout."""
+        found: dict[str, dict] = {}
+        for folder in sorted(self._list(self.path(RECORDS))):
+            table = folder.rsplit("/", 1)[-1]
+            done = [f for f in sorted(self._list(folder)) if self._path(f"{f}/_SUCCESS")[1]]
+            if done:
+                found[table] = json.loads(self.spark.read.text(done[-1]).first()["value"])
+        return found
+
+    def _publish(self, table: str, **record: object) -> None:
+        if not self.lasting:
+            return
+        folder = self.path(RECORDS, table)
+        line = self.spark.range(1).select(F.lit(json.dumps(record)).alias("value"))
+        line.coalesce(1).write.text(f"{folder}/{len(self._list(folder)):08d}")
+
+    def _path(self, path: str) -> tuple[object, bool]:
+        """The path's file system, and whether the path exists."""
+        jvm = self.spark.sparkContext._jvm
+        at = jvm.org.apache.hadoop.fs.Path(path)
+        system = at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return system, system.exists(at)
+
+    def _list(self, folder: str) -> list[str]:
+        system, exists = self._path(folder)
+        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        return [x.getPath().toString() for x in system.listStatus(at)] if exists else []
+
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
@@ -147,6 +200,7 @@ class Warehouse:
         """
         name = self.name(table)
         schema = self.spark.read.parquet(location).schema
+        self._publish(table, location=location, partition_by=list(partition_by), bucket_by=bucket_by)
         if not partition_by and self.exists(table) and self.read(table).schema == schema and (
             self.bucket_spec(table) == bucket_by
         ):
@@ -156,20 +210,25 @@ class Warehouse:
             # scratch name first; the live name is then gone only between a drop
             # and a rename, two catalog steps that read no files.
             staged = f"{table}__next_{uuid.uuid4().hex[:12]}"
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            if bucket_by:
-                parts += f" CLUSTERED BY (`{bucket_by[0]}`) SORTED BY (`{bucket_by[0]}`) INTO {bucket_by[1]} BUCKETS"
-            self.spark.sql(
-                f"CREATE TABLE {self.name(staged)} ({columns}) USING parquet{parts} LOCATION '{_quote(location)}'"
-            )
-            if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {self.name(staged)}")
+            self._register(staged, location, partition_by, bucket_by)
             if self.exists(table):
                 self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {name}")
         self.spark.catalog.refreshTable(name)
 
+    def _register(
+        self, table: str, location: str, partition_by: Sequence[str] = (), bucket_by: Sequence | None = None
+    ) -> None:
+        """Creates the catalog entry of fully written files, with their partition folders."""
+        schema = self.spark.read.parquet(location).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        if bucket_by:
+            parts += f" CLUSTERED BY (`{bucket_by[0]}`) SORTED BY (`{bucket_by[0]}`) INTO {bucket_by[1]} BUCKETS"
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet{parts} LOCATION '{_quote(location)}'")
+        if partition_by:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
+
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Adds ``df`` to ``table`` by column name, creating the table when absent.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from typing import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,42 @@ def _text_options(reader, header: bool):
     )
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path``, grouped by their first line."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    first = lines.select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+    groups: dict[str, list[str]] = {}
+    for row in first.groupBy("file").agg(F.min_by("value", "place").alias("header")).sort("file").collect():
+        groups.setdefault(row.header.removeprefix("\ufeff").strip(), []).append(unquote(row.file))
+    return groups
+
+
+def read_feed_csv(spark: SparkSession, path: str, arrival: bool = False) -> DataFrame:
     """Export CSV files with a header, every column as text and nothing trimmed or parsed.
 
     Every file under ``path`` is read, however deep (exports arrive as
     ``shopNNN/orders_YYYYMMDD.csv``), and folder names never become columns.
     Empty fields read as NULL; a missing path raises. Files holding quoted
     line breaks must be read whole, so each file is one task.
+
+    Each file's own header names its columns: their order may differ, and a
+    column that a file lacks is NULL there. ``arrival`` adds ``export_id``, the
+    last two parts of the file's path, and ``line_no``, which rises within a file.
     """
-    reader = _text_options(spark.read, header=True).option("inferSchema", "false")
-    df = reader.option("recursiveFileLookup", "true").csv(path)
-    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+    found = None
+    for files in _files_by_header(spark, path).values():
+        df = _text_options(spark.read, header=True).option("inferSchema", "false").csv(files)
+        columns = [F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns]
+        if arrival:
+            # The path is given with escapes, in which a plus sign stands for itself.
+            parts = F.split(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "/")
+            columns += [F.array_join(F.slice(parts, -2, 2), "/").alias("export_id"), F.monotonically_increasing_id().alias("line_no")]
+        part = df.select(*columns)
+        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
+    if found is None:
+        raise FileNotFoundError(f"no export files under {path}")
+    return found
 
 
 def csv_field(c: Column) -> Column:
@@ -62,4 +88,5 @@ def write_csv_export(df: DataFrame, path: str) -> None:
 def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Reads bulk-load records back: every column as text, ``\\N`` as NULL, empty text kept."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return _text_options(spark.read, header=False).schema(schema).option("nullValue", NULL_MARKER).csv(path)
+    # Records end with a line feed; left to guess, the reader takes a carriage return inside the first one.
+    return _text_options(spark.read, header=False).option("lineSep", "\n").schema(schema).option("nullValue", NULL_MARKER).csv(path)

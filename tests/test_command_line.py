@@ -1,37 +1,41 @@
-"""The command line runs one daily load over Parquet tables."""
+"""The command line keeps its tables between runs, and a dry run touches nothing."""
 
 from __future__ import annotations
 
-import os
+import ast
 
 from orderwell.__main__ import main
+from orderwell.plans import jobs
+from orderwell.plans.warehouse import Warehouse
+from tests.rows import text_rows
 
 
-def test_daily_command_records_a_run(spark, sf0001, capsys):
-    code = main(
-        [
-            "daily",
-            "--feed", os.path.join(sf0001, "order_feed.parquet"),
-            "--format", "parquet",
-            "--store", os.path.join(sf0001, "order_store.parquet"),
-            "--history", os.path.join(sf0001, "order_history.parquet"),
-            "--ledger", os.path.join(sf0001, "pipeline_runs.parquet"),
-            "--run-id", "0b8f0c3e-1111-4a5b-9c2d-7e6f5a4b3c2d",
-            "--at", "2026-07-01T06:00:00Z",
-        ]
-    )
-    out = capsys.readouterr().out
-    assert "0b8f0c3e-1111-4a5b-9c2d-7e6f5a4b3c2d" in out
-    assert code in (0, 1)
-
-
-def test_dry_run_command_writes_nothing(spark, sf0001, capsys):
-    code = main(
-        [
-            "daily", "--dry-run", "--target-date", "2026-07-01",
-            "--feed", os.path.join(sf0001, "order_feed.parquet"), "--format", "parquet",
-            "--store", os.path.join(sf0001, "order_store.parquet"),
-        ]
-    )
-    assert code == 0
-    assert "dry_run" in capsys.readouterr().out
+def run(folder, feed: str, run_id: str, *more: str) -> int:
+    times = ["--run-id", run_id, "--at", "2026-07-01T06:00:00Z"]
+    return main(["daily", "--warehouse", str(folder / "kept"), "--feed", str(folder / feed), "--format", "parquet", *times, *more])
+
+
+def test_the_second_run_finds_what_the_first_one_loaded(spark, tmp_path, capsys):
+    stored = {"run_id": "string", "loaded_at": "timestamp"}
+    text_rows(spark, {"OrderID": "old"}, extra=stored).write.parquet(str(tmp_path / "store"))
+    text_rows(spark, {"OrderID": "a"}, {"OrderID": "b"}).write.parquet(str(tmp_path / "day1"))
+    text_rows(spark, {"OrderID": "b", "Status": "Delivered"}).write.parquet(str(tmp_path / "day2"))
+    try:
+        assert run(tmp_path, "day1", "r1", "--store", str(tmp_path / "store")) == 0
+        for table in spark.catalog.listTables("orderwell"):
+            spark.sql(f"DROP TABLE orderwell.{table.name}")  # as in a new process; the files stay
+        assert run(tmp_path, "day2", "r2") == 0
+        assert run(tmp_path, "day2", "r2") == 0
+        wh = Warehouse.open(spark, str(tmp_path / "kept"))
+        assert {(r["OrderID"], r["run_id"]) for r in wh.read(jobs.STORE).collect()} == {("old", None), ("a", "r1"), ("b", "r2")}
+        assert sorted(r["run_id"] for r in wh.read(jobs.HISTORY).collect()) == ["r1", "r1", "r2"]
+        assert sorted(r["run_id"] for r in wh.read(jobs.LEDGER).collect()) == ["r1", "r2"]
+        assert "'run_id': 'r2'" in capsys.readouterr().out
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS orderwell CASCADE")
+
+
+def test_a_dry_run_creates_no_file(tmp_path, capsys):
+    assert run(tmp_path, "missing", "r1", "--dry-run") == 0
+    assert ast.literal_eval(capsys.readouterr().out) == {"run_id": "r1", "dry_run": True}
+    assert not list(tmp_path.iterdir())

@@ -109,10 +109,10 @@ def test_history_append_partitions_by_day_and_skips_committed_run(spark):
 
 def test_ledger_first_write_wins_and_errors_are_swallowed(spark):
     wh = Warehouse.create(spark)
-    jobs.record_run(wh, jobs.LEDGER, run_record(spark, "r1", "orders", 500, True, T1, 97.5, 13))
+    jobs.record_run(wh, jobs.LEDGER, run_record(spark, "r1", "orders", 8214, True, T1, 88.1, 1109))
     jobs.record_run(wh, jobs.LEDGER, run_record(spark, "r1", "orders", 0, False, T2))
     rows = wh.read(jobs.LEDGER).collect()
-    assert len(rows) == 1 and rows[0]["row_count"] == 500 and float(rows[0]["quality_score"]) == 97.5
+    assert len(rows) == 1 and rows[0]["row_count"] == 8214 and float(rows[0]["quality_score"]) == 88.1
     jobs.record_run(wh, jobs.LEDGER, spark.createDataFrame([("r2",)], "run_id string").withColumn("x", F.lit(1)))
     crash = run_record(spark, "r3", "orders", 0, False, T2)
     jobs.record_run(wh, jobs.LEDGER, crash)
@@ -194,3 +194,43 @@ def test_second_upsert_does_not_shuffle_current_state(spark):
     sinks.keyed_upsert(wh, jobs.STORE, update)
     got = {(r["OrderID"], r["Status"], r["run_id"]) for r in wh.read(jobs.STORE).collect()}
     assert got == {("O0001", "Delivered", "r1"), ("O0002", "Returned", "r2"), (None, "Shipped", "r0"), ("O0007", "Shipped", "r2")}
+
+
+def test_alternate_flow_quarantines_invalid_rows(spark):
+    sinks_ = _flow_warehouse(spark, text_rows(spark, {}))
+    batch = text_rows(spark, *[{}] * 9, {"Email": "no at sign"})
+    jobs.strict_gated_load(sinks_, batch, "r1", T2)
+    kept = spark.read.parquet(f"{sinks_.quarantine()}/run_id=r1").collect()
+    assert [(r["OrderID"], r["quarantine_reason"]) for r in kept] == [("O0010", "bad_email")]
+
+
+def test_quarantine_is_written_by_the_attempt_after_a_failed_one(spark, tmp_path):
+    bad = order_rows(spark, {}, {})
+    broken = bad.withColumn("Region", F.raise_error(F.lit("made-up failure for the test")))
+    with pytest.raises(Exception):
+        sinks.write_once(broken, str(tmp_path / "q"))
+    (tmp_path / "q").mkdir(exist_ok=True)
+    assert sinks.write_once(bad, str(tmp_path / "q"))
+    assert not sinks.write_once(bad, str(tmp_path / "q"))
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 2
+
+
+def test_a_ledger_that_cannot_be_written_does_not_fail_the_run(spark, monkeypatch):
+    sinks_ = _flow_warehouse(spark, text_rows(spark, {}))
+    append = sinks_.wh.append
+
+    def refuse(table, *args, **more):
+        if table == sinks_.ledger:
+            raise OSError("made-up failure for the test")
+        append(table, *args, **more)
+
+    monkeypatch.setattr(sinks_.wh, "append", refuse)
+    row = jobs.daily_gated_load(sinks_, text_rows(spark, {}), "r1", T2).first()
+    assert (row["run_id"], row["success"], row["row_count"]) == ("r1", True, 1)
+
+
+def test_no_staging_table_is_left_by_a_crash(spark):
+    sinks_ = _flow_warehouse(spark, text_rows(spark, {"OrderID": None}))
+    with pytest.raises(Exception):  # the stored row without a key fails a data check after the loads
+        jobs.daily_gated_load(sinks_, text_rows(spark, {}), "r1", T2)
+    assert not [t.name for t in spark.catalog.listTables(sinks_.wh.database) if t.name.startswith(("batch_", "staging_"))]

@@ -42,3 +42,18 @@ def test_replace_switches_location_and_keeps_old_files(spark):
     assert wh.read("t").count() == 2
     assert spark.read.parquet(first).count() == 5
     assert wh.table_comment("t") == "rebuilt"
+
+
+def test_a_lasting_warehouse_is_found_again(spark, tmp_path):
+    wh = Warehouse.open(spark, str(tmp_path), "lasting_test")
+    day = F.expr("date'2026-03-01' + int(id % 2)").alias("day")
+    wh.replace("plain", spark.range(4))
+    wh.replace("plain", spark.range(6))
+    wh.replace("daily", spark.range(10).select("id", day), partition_by=("day",))
+    wh.append("daily", spark.range(3).select("id", day), partition_by=("day",))
+    wh.replace("keyed", spark.range(8), bucket_by=("id", 2))
+    for table in ("plain", "daily", "keyed"):
+        wh.drop(table)  # as in a new process, the catalog knows none of them; the files stay
+    again = Warehouse.open(spark, str(tmp_path), "lasting_test")
+    assert [again.read(t).count() for t in ("plain", "daily", "keyed")] == [6, 13, 8]
+    assert again.bucket_spec("keyed") == ("id", 2)
