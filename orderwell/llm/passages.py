@@ -33,6 +33,8 @@ from orderwell.llm.text import as_list, slices, split_words
 DEPTH = 13
 PREFIX = 5
 CROWD = 20_000
+# Stands for a missing doc_id: joins on a column that can't be NULL scan and shuffle the texts only once.
+NO_ID = -(1 << 63)
 
 
 def _prefixes(words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,9 +191,10 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``version`` and ``start`` of all windows that a smaller document has too.
 
-    ``texts`` has ``doc_id``, ``text`` and ``version``, a number that tells apart texts with one ``doc_id``.
+    ``texts`` has ``doc_id`` (``NO_ID`` if missing), ``text`` and ``version``, a
+    number that tells apart texts with one ``doc_id``.
     """
-    prefixes = texts.dropna(subset=["doc_id"]).mapInArrow(_text_prefixes, "prefix long, doc_id long, version long")
+    prefixes = texts.where(F.col("doc_id") != NO_ID).mapInArrow(_text_prefixes, "prefix long, doc_id long, version long")
     documents = prefixes.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
     shared = cut(documents.where("low < high").select("prefix", (F.col("n") > crowd).alias("crowded")))
 
@@ -213,8 +216,11 @@ def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", crowd: int = CROWD) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by spaces."""
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text"))
+    number = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id")
+    several = not docs.groupBy(number).agg(F.count("*").alias("n")).where(F.col("doc_id") != NO_ID).where("n > 1").isEmpty()
+    version = F.xxhash64(text) if several else F.lit(0).cast("long")
+    texts = docs.select(number, F.col(text).alias("text"), version.alias("version"))
     gone = repeated_windows(texts, crowd).groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
     joined = texts.join(gone, ["doc_id", "version"], "left").select("doc_id", "text", "starts")
-    return joined.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")
+    left = joined.mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")
+    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
