@@ -1,18 +1,21 @@
 """Scoring texts with a word-pair language model, run as a backoff automaton.
 
-Each frequent word that can come before another is a state; a text's beginning
-is the state of the end mark. A state has an arc, with its smoothed
-log-probability, for every word that follows it often enough, and a failure arc
-to the root, which knows all words. A text is read once from left to right: each
-word adds the weight of its arc, or of the failure arc and the root's arc, and
-leads to its own state.
-
-Counts cover all texts that the model learns from and stay in a table. The most
-frequent words and pairs, whose number is fixed (``FREQUENT``, ``STATES``,
-``ARCS``), form the automaton that every executor gets. The root's arcs of all
-other words are looked up by a join, so no word is left out, however large the
-vocabulary grows. The root gives a word seen ``c`` times the probability
-``(c + 1) / (N + V + 1)``, with ``N`` tokens and ``V`` distinct ones.
+Each word is a state; a text's beginning is the state of the end mark. A state
+has an arc, with its smoothed log-probability, for every word that followed it
+at least twice, and a failure arc to the root, which knows all words. A text is
+read once from left to right: each word adds the weight of its arc, or of the
+failure arc and the root's arc, and leads to its own state.
+
+The automaton is a pair of tables that grow with the texts learned from: all
+words and all arcs. Their most frequent part, whose size is fixed (``FREQUENT``,
+``ARCS``), is sent to every executor and settles most tokens while a text is
+read. The words and arcs beyond it are looked up by joins, so what is sent
+changes how fast a text is scored, never its score. A bitmap of fixed size tells
+which pairs may have an arc to look up.
+
+The root gives a word seen ``c`` times the probability ``(c + 1) / (N + V + 1)``,
+with ``N`` tokens and ``V`` distinct ones. An arc of a pair seen ``n`` times adds
+``(n - DISCOUNT) / c`` to what the failure arc leaves of that.
 
 Words are runs of characters other than spaces and U+0009 to U+000D, with A to Z
 in lower case; each text has one more token, its end. NULL counts as empty.
@@ -24,18 +27,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwell.llm.lineage import cut
 from orderwell.llm.text import slices, split_words
 
 FREQUENT = 200_000
-STATES = 4096
 ARCS = 1_000_000
 DISCOUNT = 0.75
+LEAST_LEFT = 1e-9
+FILTER_BITS = 27
+BITMAP_BITS = 15
 END = ""
 # More text at once than elsewhere: the fewer parts are counted, the fewer rows are shuffled.
 COUNTED_BYTES = 16 << 20
@@ -60,22 +66,56 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(docs: DataFrame, states: pa.Array, text: str = "text") -> DataFrame:
-    """``pair`` and ``n``: how often a state's word is followed by another's, the pair as ``first * STATES + second``."""
+def word_ids(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """The place of each frequent word, and a negative 63-bit hash of each other one."""
+    place = pc.index_in(words, frequent)
+    rare = pc.is_null(place)
+    ids = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    others = words.filter(rare).dictionary_encode()
+    hashes = pd.util.hash_array(others.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    ids[rare.to_numpy(zero_copy_only=False)] = ~(hashes >> np.uint64(1)).astype(np.int64)[others.indices.to_numpy()]
+    return ids
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of word ids: the first, rotated by 23 bits, and the second."""
+    turned = first.view(np.uint64)
+    return ((turned << np.uint64(23)) | (turned >> np.uint64(41))).view(np.int64) ^ second
+
+
+def pair_key() -> Column:
+    """``pair_keys`` of the columns ``first`` and ``second``."""
+    turned = F.shiftleft("first", 23).bitwiseOR(F.shiftrightunsigned("first", 41))
+    return turned.bitwiseXOR(F.col("second"))
+
+
+def filter_places(keys: np.ndarray) -> np.ndarray:
+    """The bit of each pair in the bitmap of arcs."""
+    bits = keys.view(np.uint64)
+    return ((bits ^ (bits >> np.uint64(18)) ^ (bits >> np.uint64(41))) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+
+
+def filter_place() -> Column:
+    """``filter_places`` of the column ``pair``."""
+    folded = F.col("pair").bitwiseXOR(F.shiftrightunsigned("pair", 18)).bitwiseXOR(F.shiftrightunsigned("pair", 41))
+    return folded.bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+
+
+def pair_counts(docs: DataFrame, frequent: pa.Array, text: str = "text") -> DataFrame:
+    """``first``, ``second`` and ``n``: how often one word, by its id, is followed by another."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(STATES * STATES, np.int32)
         for batch in batches:
-            for part in slices(batch.column(0)):
-                after = pc.index_in(tokens(part)[0], states).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-                before = np.concatenate((after[-1:], after[:-1]))  # both the first and the last are next to an end
-                pairs = (before * STATES + after)[(before >= 0) & (after >= 0)]
-                np.add.at(seen, pairs, 1)
-        found = np.flatnonzero(seen)
-        for part in np.array_split(found, 1 + len(found) // 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[part].astype(np.int64))], ["pair", "n"])
+            for part in slices(batch.column(0), COUNTED_BYTES):
+                second = word_ids(tokens(part)[0], frequent)
+                first = np.concatenate((second[-1:], second[:-1]))  # both the first and the last are next to an end
+                _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+                for some in np.array_split(np.arange(len(at)), 1 + len(at) // 100_000):
+                    columns = [pa.array(x) for x in (first[at[some]], second[at[some]], n[some])]
+                    yield pa.RecordBatch.from_arrays(columns, ["first", "second", "n"])
 
-    return docs.select(text).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = docs.select(text).mapInArrow(count, "first long, second long, n long")
+    return counted.groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
@@ -90,51 +130,72 @@ def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
 @dataclass
 class Automaton:
-    """Arcs sorted by state and word, failure weights by state, and the root's arcs of frequent words."""
+    """Its frequent part: words with their root and failure weights, arcs sorted by pair, and the bitmap of other arcs."""
 
     words: pa.Array
-    counts: np.ndarray
     root: np.ndarray
     failure: np.ndarray
     arcs: np.ndarray
-    weights: np.ndarray
+    gains: np.ndarray
+    others: np.ndarray
 
     def read(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Per text: tokens, known frequent ones, both scores so far, and its other words, joined by spaces."""
+        """Per text: tokens, known frequent ones, both scores so far, and the words and pairs to look up."""
         read, bounds = tokens(texts)
-        word = pc.index_in(read, self.words)
-        rare = pc.is_null(word).to_numpy(zero_copy_only=False)
-        word = word.fill_null(len(self.words)).to_numpy(zero_copy_only=False).astype(np.int64)
+        word = word_ids(read, self.words)
+        rare = word < 0
         # The state before each token is that of the one before it; a text starts after an end.
-        state = np.minimum(np.concatenate((word[-1:], word[:-1])), len(self.failure) - 1)
-        key = state * (len(self.words) + 1) + word
-        at = np.minimum(np.searchsorted(self.arcs, key), max(len(self.arcs) - 1, 0))
-        direct = self.arcs[at] == key if len(self.arcs) else np.zeros(len(key), bool)
-        gained = np.where(direct, self.weights[at] if len(self.arcs) else 0.0, self.failure[state] + self.root[word])
+        state = np.concatenate((word[-1:], word[:-1]))
+        pair = pair_keys(state, word)
+        # The last weight of either list is 0, for words looked up later.
+        root, failure = self.root[np.where(rare, -1, word)], self.failure[np.where(state < 0, -1, state)]
+        at = np.searchsorted(self.arcs, pair)
+        direct = self.arcs[np.minimum(at, len(self.arcs) - 1)] == pair if len(self.arcs) else np.zeros(len(pair), bool)
+        gained = root + failure
+        gained[direct] += self.gains[at[direct]]
+        place = filter_places(pair)
+        unsettled = ~direct & ((self.others[place >> 3] >> (place & 7).astype(np.uint8)) & 1).astype(bool)
         starts = bounds[:-1]
-        kept = np.concatenate(([0], np.cumsum(rare)))[bounds].astype(np.int32)
+
+        def listed(chosen: np.ndarray, values: pa.Array) -> pa.Array:
+            ends = np.concatenate(([0], np.cumsum(chosen)))[bounds].astype(np.int32)
+            return pa.ListArray.from_arrays(ends, values.filter(pa.array(chosen)))
+
         return {
             "n_tokens": np.diff(bounds),
             "n_known": np.add.reduceat((~rare).astype(np.int64), starts),
-            "base_score": np.add.reduceat(self.root[word], starts),
+            "base_score": np.add.reduceat(root, starts),
             "score": np.add.reduceat(gained, starts),
-            "rare": pc.binary_join(pa.ListArray.from_arrays(kept, read.filter(pa.array(rare))), " "),
+            "words": listed(rare, read),
+            "pairs": listed(unsettled, pa.array(pair)),
         }
 
 
-def build(words: pa.Table, pairs: pa.Table, total: int, distinct: int) -> Automaton:
-    """The automaton of the frequent ``words`` (most frequent first) and ``pairs``. Index STATES and up has no state."""
-    counts = words["n"].to_numpy().astype(np.float64)
-    root = np.append(np.log10((counts + 1) / (total + distinct + 1)), 0.0)  # the last is for words looked up later
-    states = min(STATES, len(counts))
-    first, second = np.divmod(pairs["pair"].to_numpy(), STATES)
-    share = (pairs["n"].to_numpy() - DISCOUNT) / counts[first]
-    left = np.append(1 - np.bincount(first, share, minlength=states), 1.0)
-    left = np.maximum(left, 1e-9)
-    key = first * (len(counts) + 1) + second
-    order = np.argsort(key)
-    weights = np.log10(share + left[first] * 10 ** root[second])
-    return Automaton(words["word"].combine_chunks(), counts, root, np.log10(left), key[order], weights[order])
+def arcs_and_states(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Arcs (``pair``, ``n``, ``gain``) and states (``word``, ``id``, ``n``, ``root``, ``failure``).
+
+    A token's log-probability is the failure weight of the state before it, its
+    root weight and, if the pair has an arc, that arc's gain.
+    """
+    held = pairs.groupBy(F.col("first").alias("id")).agg(F.sum(F.col("n") - DISCOUNT).alias("held"))
+    left = F.greatest(1 - F.coalesce("held", F.lit(0.0)) / F.col("n"), F.lit(LEAST_LEFT))
+    states = cut(words.join(held, "id", "left").select("word", "id", "n", "root", F.log10(left).alias("failure")))
+    before = states.select(F.col("id").alias("first"), F.col("n").alias("seen"), "failure")
+    after = states.select(F.col("id").alias("second"), "root")
+    share = (F.col("n") - DISCOUNT) / F.col("seen")
+    gain = F.log10(1 + share / F.pow(F.lit(10.0), F.col("failure") + F.col("root")))
+    return pairs.join(before, "first").join(after, "second").select(pair_key().alias("pair"), "n", gain.alias("gain")), states
+
+
+def bitmap(arcs: DataFrame) -> np.ndarray:
+    """The bits of all arcs' pairs, as bytes; its size is fixed."""
+    place = filter_place()
+    part = F.shiftright(place, BITMAP_BITS).alias("part")
+    bits = F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << BITMAP_BITS) - 1)))
+    found = np.zeros((1 << (FILTER_BITS - BITMAP_BITS), 1 << (BITMAP_BITS - 3)), np.uint8)
+    for row in arcs.groupBy(part).agg(bits.alias("bits")).toLocalIterator():
+        found[row.part] = np.frombuffer(row.bits, np.uint8)
+    return found.ravel()
 
 
 def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -146,12 +207,29 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", doc_
     """
     counts = cut(word_counts(learn_from, text))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = most_frequent(counts.where(F.col("word") != END), FREQUENT)
-    # The end mark always has an arc: a text's other words are joined by spaces, where it would be lost.
-    words = pa.concat_tables([words, counts.where(F.col("word") == END).toArrow()]).sort_by([("n", "descending"), ("word", "ascending")])
-    states = words["word"].combine_chunks()[:STATES]
-    pairs = most_frequent(cut(pair_counts(learn_from, states, text).where("n > 1")), ARCS)
-    sent = docs.sparkSession.sparkContext.broadcast(build(words, pairs, total, distinct))
+    unseen = F.lit(float(total + distinct + 1))
+    frequent = most_frequent(counts, FREQUENT).sort_by([("n", "descending"), ("word", "ascending")])["word"].combine_chunks()
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("id", pa.array(word_ids(batch.column(0), frequent)))
+
+    words = counts.mapInArrow(identify, "word string, n long, id long").withColumn("root", F.log10((F.col("n") + 1) / unseen))
+    arcs, states = arcs_and_states(cut(pair_counts(learn_from, frequent, text).where("n > 1")), words)
+    arcs = cut(arcs)
+    sent_arcs = most_frequent(arcs, ARCS).sort_by("pair")
+    least = pc.min(sent_arcs["n"]).as_py()
+    other_arcs = arcs if least is None else arcs.where(F.col("n") < least)
+    weights = states.where("id >= 0").select("id", "root", "failure").toArrow().sort_by("id")
+    automaton = Automaton(
+        frequent,
+        np.append(weights["root"].to_numpy(), 0.0),
+        np.append(weights["failure"].to_numpy(), 0.0),
+        sent_arcs["pair"].to_numpy(),
+        sent_arcs["gain"].to_numpy(),
+        bitmap(other_arcs),
+    )
+    sent = docs.sparkSession.sparkContext.broadcast(automaton)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,19 +240,21 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", doc_
                 yield pa.RecordBatch.from_pydict({"doc_id": ids, **sent.value.read(part)})
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    plan = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare string"
+    plan = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, words array<string>, pairs array<long>"
     found = cut(docs.select(doc_id, text).mapInArrow(read, plan).withColumn("row", F.monotonically_increasing_id()))
-    rare = found.where("rare <> ''").select("row", F.explode(F.split("rare", " ")).alias("word")).join(counts, "word", "left")
-    rare = rare.groupBy("row").agg(
-        F.count("n").alias("more_known"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))).alias("more"),
+    root = F.coalesce("root", F.log10(1 / unseen))
+    of_words = found.select("row", F.explode("words").alias("word")).join(states.where("id < 0"), "word", "left").select(
+        "row", F.col("n").isNotNull().cast("long").alias("known"), root.alias("base"), (root + F.coalesce("failure", F.lit(0.0))).alias("more")
+    )
+    of_pairs = found.select("row", F.explode("pairs").alias("pair")).join(other_arcs, "pair").select(
+        "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), F.col("gain").alias("more")
     )
-    more = F.coalesce("more", F.lit(0.0))
-    return found.join(rare, "row", "left").select(
+    looked_up = of_words.unionAll(of_pairs).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
+    return found.join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
     )

@@ -14,19 +14,28 @@ def tokens(text: str | None) -> list[str]:
     return [*words("".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")), ""]
 
 
-@pytest.mark.parametrize("frequent", [5, 200_000])
-def test_scores_match_plain_sums(spark, monkeypatch, frequent):
-    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+@pytest.mark.parametrize("sent", [0, 5, 40, 200_000])
+def test_scores_match_plain_sums_whatever_part_is_sent(spark, monkeypatch, sent):
+    monkeypatch.setattr(language_model, "FREQUENT", sent)
+    monkeypatch.setattr(language_model, "ARCS", sent)
     docs = spark.createDataFrame(rows(odd_texts()), SCHEMA)
-    learned = [t for i, t in enumerate(odd_texts()) if i % 4]
-    counts = Counter(w for t in learned for w in tokens(t))
+    learned = [tokens(t) for i, t in enumerate(odd_texts()) if i % 4]
+    counts = Counter(w for t in learned for w in t)
+    pairs = Counter(pair for t in learned for pair in zip(["", *t], t))
+    arcs = {pair: (n - language_model.DISCOUNT) / counts[pair[0]] for pair, n in pairs.items() if n > 1}
+    left = Counter({w: 1.0 for w in counts})
+    for (first, _), share in arcs.items():
+        left[first] -= share
     total, distinct = sum(counts.values()), len(counts)
     found = language_model.score_texts(docs, docs.where("doc_id % 4 <> 0")).collect()
     assert len(found) == len(odd_texts())
     for row in found:
         own = tokens(odd_texts()[row.doc_id])
+        root = [(counts[w] + 1) / (total + distinct + 1) for w in own]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in counts for w in own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in own))
+        assert row.base_score == pytest.approx(sum(map(math.log10, root)))
+        steps = zip(["", *own], own, root)
+        assert row.score == pytest.approx(sum(math.log10(arcs.get((a, b), 0) + left.get(a, 1.0) * p) for a, b, p in steps))
 
 
 def test_arcs_of_a_state_add_up_to_one_and_help_unseen_texts(spark):
