@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.llm.lineage import cut
+from orderwell.llm.lineage import stored
 from orderwell.llm.text import slices, split_words
 
 FREQUENT = 200_000
@@ -115,7 +115,8 @@ def pair_counts(docs: DataFrame, frequent: pa.Array, text: str = "text") -> Data
                     yield pa.RecordBatch.from_arrays(columns, ["first", "second", "n"])
 
     counted = docs.select(text).mapInArrow(count, "first long, second long, n long")
-    return counted.groupBy("first", "second").agg(F.sum("n").alias("n"))
+    # Each part is counted already, so counts are only added up behind the shuffle.
+    return counted.repartition("first", "second").groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
@@ -171,6 +172,13 @@ class Automaton:
         }
 
 
+def join_states(pairs: DataFrame, column: str, states: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of the state whose id is in ``column``; the frequent ones, a fixed number, are sent."""
+    states = states.withColumnRenamed("id", column)
+    often = pairs.where(F.col(column) >= 0).join(F.broadcast(states.where(F.col(column) >= 0)), column)
+    return often.unionByName(pairs.where(F.col(column) < 0).join(states.where(F.col(column) < 0), column))
+
+
 def arcs_and_states(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Arcs (``pair``, ``n``, ``gain``) and states (``word``, ``id``, ``n``, ``root``, ``failure``).
 
@@ -179,12 +187,12 @@ def arcs_and_states(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, Data
     """
     held = pairs.groupBy(F.col("first").alias("id")).agg(F.sum(F.col("n") - DISCOUNT).alias("held"))
     left = F.greatest(1 - F.coalesce("held", F.lit(0.0)) / F.col("n"), F.lit(LEAST_LEFT))
-    states = cut(words.join(held, "id", "left").select("word", "id", "n", "root", F.log10(left).alias("failure")))
-    before = states.select(F.col("id").alias("first"), F.col("n").alias("seen"), "failure")
-    after = states.select(F.col("id").alias("second"), "root")
+    states = stored(words.join(held, "id", "left").select("word", "id", "n", "root", F.log10(left).alias("failure")))
+    both = join_states(pairs, "first", states.select("id", F.col("n").alias("seen"), "failure"))
+    both = join_states(both, "second", states.select("id", "root"))
     share = (F.col("n") - DISCOUNT) / F.col("seen")
     gain = F.log10(1 + share / F.pow(F.lit(10.0), F.col("failure") + F.col("root")))
-    return pairs.join(before, "first").join(after, "second").select(pair_key().alias("pair"), "n", gain.alias("gain")), states
+    return both.select(pair_key().alias("pair"), "n", gain.alias("gain")), states
 
 
 def bitmap(arcs: DataFrame) -> np.ndarray:
@@ -205,7 +213,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", doc_
     root alone, ``score`` with the automaton. ``n_known`` tokens occur in the
     texts that were learned from, ``train_tokens`` of them in all.
     """
-    counts = cut(word_counts(learn_from, text))
+    counts = stored(word_counts(learn_from, text))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unseen = F.lit(float(total + distinct + 1))
     frequent = most_frequent(counts, FREQUENT).sort_by([("n", "descending"), ("word", "ascending")])["word"].combine_chunks()
@@ -215,8 +223,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", doc_
             yield batch.append_column("id", pa.array(word_ids(batch.column(0), frequent)))
 
     words = counts.mapInArrow(identify, "word string, n long, id long").withColumn("root", F.log10((F.col("n") + 1) / unseen))
-    arcs, states = arcs_and_states(cut(pair_counts(learn_from, frequent, text).where("n > 1")), words)
-    arcs = cut(arcs)
+    arcs, states = arcs_and_states(stored(pair_counts(learn_from, frequent, text).where("n > 1")), words)
+    arcs = stored(arcs)
     sent_arcs = most_frequent(arcs, ARCS).sort_by("pair")
     least = pc.min(sent_arcs["n"]).as_py()
     other_arcs = arcs if least is None else arcs.where(F.col("n") < least)
@@ -241,12 +249,16 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", doc_
 
     kind = docs.schema[doc_id].dataType.simpleString()
     plan = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, words array<string>, pairs array<long>"
-    found = cut(docs.select(doc_id, text).mapInArrow(read, plan).withColumn("row", F.monotonically_increasing_id()))
+    found = stored(docs.select(doc_id, text).mapInArrow(read, plan).withColumn("row", F.monotonically_increasing_id()))
     root = F.coalesce("root", F.log10(1 / unseen))
-    of_words = found.select("row", F.explode("words").alias("word")).join(states.where("id < 0"), "word", "left").select(
-        "row", F.col("n").isNotNull().cast("long").alias("known"), root.alias("base"), (root + F.coalesce("failure", F.lit(0.0))).alias("more")
+    rare = states.where("id < 0").select("word", "root", "failure")
+    of_words = found.select("row", F.explode("words").alias("word")).join(rare, "word", "left").select(
+        "row",
+        F.col("root").isNotNull().cast("long").alias("known"),
+        root.alias("base"),
+        (root + F.coalesce("failure", F.lit(0.0))).alias("more"),
     )
-    of_pairs = found.select("row", F.explode("pairs").alias("pair")).join(other_arcs, "pair").select(
+    of_pairs = found.select("row", F.explode("pairs").alias("pair")).join(other_arcs.select("pair", "gain"), "pair").select(
         "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), F.col("gain").alias("more")
     )
     looked_up = of_words.unionAll(of_pairs).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
