@@ -57,23 +57,24 @@ def snapshot_changes(source: DataFrame, snapshot: DataFrame, key: str = "OrderID
     return joined.select(key, change.alias("change"))
 
 
-def new_versions(source: DataFrame, at: Column, key: str = "OrderID") -> DataFrame:
-    """Source rows as snapshot versions opening at ``at``."""
-    return source.select(
+def version_columns(at: Column, key: str = "OrderID") -> list[Column | str]:
+    """A source row as a snapshot version opening at ``at``."""
+    return [
         *STORE_COLUMNS,
         to_order_date("OrderDate").alias("order_date"),
         scd_id(key, at).alias("scd_id"),
         at.alias("updated_at"),
         at.alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
-    )
+    ]
 
 
 def scd2_refresh(snapshot: DataFrame, source: DataFrame, at: dt.datetime, key: str = "OrderID") -> DataFrame:
     """The whole snapshot after a refresh at ``at`` from a source with unique, non-null keys.
 
     Raises ``SnapshotTimeError`` when ``at`` is earlier than the latest
-    ``updated_at``; a rerun at the same time changes nothing.
+    ``updated_at``; a rerun at the same time changes nothing. A key
+    with several open versions closes all of them if one has another status.
     """
     last = snapshot.agg(F.max(F.unix_micros("updated_at"))).first()[0]
     at_utc = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
@@ -90,7 +91,7 @@ def scd2_refresh(snapshot: DataFrame, source: DataFrame, at: dt.datetime, key: s
     return (
         kept.select(*SNAPSHOT_COLUMNS)
         .unionByName(opens.select(*SNAPSHOT_COLUMNS))
-        .unionByName(new_versions(opening, when, key))
+        .unionByName(opening.select(*version_columns(when, key)))
     )
 
 
@@ -155,6 +156,6 @@ def snapshot_backfill(history: DataFrame, key: str = "OrderID") -> DataFrame:
     opened = with_t.withColumn("_prev", F.lag(F.struct(F.col(TRACKED))).over(by_day)).where(
         F.col("_prev").isNull() | ~F.col(TRACKED).eqNullSafe(F.col(f"_prev.{TRACKED}"))
     )
-    versions = new_versions(opened.select(*STORE_COLUMNS, "_t"), F.col("_t"), key)
+    versions = opened.select(*version_columns(F.col("_t"), key))
     by_start = Window.partitionBy(key).orderBy("valid_from")
     return versions.withColumn("valid_to", F.lead("valid_from").over(by_start)).select(*SNAPSHOT_COLUMNS)

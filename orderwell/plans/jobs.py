@@ -18,7 +18,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.operators import checks, dedup, loads, models, quality, rules
+from orderwell.operators import checks, dedup, loads, models, quality, rules, snapshot
 from orderwell.operators.schema import schema_gate
 from orderwell.operators.ledger import LEDGER_SCHEMA, RESULT_COLUMNS, new_records, run_record
 from orderwell.operators.profile import profile_columns
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 STORE = "orders"
 HISTORY = "order_history"
 LEDGER = "pipeline_runs"
+SNAPSHOT = "order_snapshot"
 TABLE_NAME = "orders"
 
 # Model tables written at the same time.
@@ -299,6 +300,23 @@ def dual_upsert_load(
     return scored.passed
 
 
+def snapshot_refresh(wh: Warehouse, at: dt.datetime, table: str = SNAPSHOT, store: str = STORE) -> DataFrame:
+    """Stores the status snapshot as refreshed from current state at ``at``, and returns it.
+
+    The first refresh opens one version per order. Keys that current state
+    holds more than once are left alone until it holds them once. The table
+    switches to its new files in one step, and a rerun at the same time
+    changes no row.
+    """
+    source = snapshot.unique_source(wh.read(store))
+    if wh.exists(table):
+        refreshed = snapshot.scd2_refresh(wh.read(table), source, at)
+    else:
+        refreshed = source.select(*snapshot.version_columns(F.lit(at).cast("timestamp")))
+    wh.replace(table, refreshed)
+    return wh.read(table)
+
+
 def legacy_script_load(
     wh: Warehouse,
     batch: DataFrame,

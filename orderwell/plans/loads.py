@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # Comment stamped on every rebuilt model table.
 MODEL_COMMENT = "UPDATED by dbt"
 
+# Sort order of the current-state layout for lookups.
+LOOKUP_LAYOUT = ("OrderDate", "Region", "CustomerName", "OrderID", "Status")
+
 # Sort order inside each history day.
 HISTORY_LAYOUT = ("run_id", "OrderID")
 
@@ -126,7 +129,7 @@ def history_append(wh: Warehouse, table: str, tagged: DataFrame) -> None:
             current = wh.read(table).unionByName(held) if wh.exists(table) else held
             lay_out_history(wh, table, current)
             return
-        wh.append(table, held, partition_by=("load_date",))
+        wh.append(table, held, partition_by=("load_date",), sort_within=HISTORY_LAYOUT)
 
 
 def lay_out_history(wh: Warehouse, table: str, history: DataFrame, rows_per_file: int = 1_000_000) -> None:
@@ -165,15 +168,14 @@ def table_overwrite(wh: Warehouse, table: str, df: DataFrame, comment: str = MOD
 def lookup_layout(wh: Warehouse, table: str, df: DataFrame, files: int | None = None) -> None:
     """Rewrites a current-state table for lookups by order date, region, customer, or key and status.
 
-    Rows are range-partitioned on ``OrderDate`` and sorted inside each file
-    by date, region, customer, key and status, so Parquet min/max statistics
-    skip row groups for date and region filters; bloom filters on
-    ``CustomerName`` and ``OrderID`` let equality lookups skip the rest.
+    Rows are range-partitioned and sorted by all of these, so a busy date
+    spreads over several files and Parquet min/max statistics skip files and
+    row groups for date and region filters; bloom filters on ``CustomerName``
+    and ``OrderID`` let equality lookups skip the rest. The number of files
+    follows the size of the data, unless ``files`` gives it.
     """
-    files = files or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    laid = df.repartitionByRange(files, "OrderDate").sortWithinPartitions(
-        "OrderDate", "Region", "CustomerName", "OrderID", "Status"
-    )
+    ranges = (files, *LOOKUP_LAYOUT) if files else LOOKUP_LAYOUT
+    laid = df.repartitionByRange(*ranges).sortWithinPartitions(*LOOKUP_LAYOUT)
     location = wh.path(table, f"v-{uuid.uuid4().hex}")
     (
         laid.write.mode("errorifexists")

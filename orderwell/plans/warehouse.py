@@ -52,6 +52,19 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _laid(df: DataFrame, partition_by: Sequence[str], sort_within: Sequence[str]) -> DataFrame:
+    """``df`` in the order of its folders and files.
+
+    With both given, each task gets one range of both, so the number of files
+    follows the number of tasks plus that of folders, not their product, and a
+    large folder is still written by several tasks.
+    """
+    order = list(dict.fromkeys([*partition_by, *sort_within]))
+    if partition_by and sort_within:
+        df = df.repartitionByRange(*order)
+    return df.sortWithinPartitions(*order) if order else df
+
+
 class Warehouse:
     """A database whose tables live under ``<root>/<database>``."""
 
@@ -177,8 +190,7 @@ class Warehouse:
             # The scratch entry only named the files while writing; dropping it keeps them.
             self.spark.sql(f"DROP TABLE {scratch}")
         else:
-            data = df.sortWithinPartitions(*partition_by, *sort_within) if (partition_by or sort_within) else df
-            data.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+            _laid(df, partition_by, sort_within).write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
         self.switch_to(table, location, partition_by, bucket_by)
         if comment is not None:
             self.comment(table, comment)
@@ -229,24 +241,23 @@ class Warehouse:
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
 
-    def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(
+        self, table: str, df: DataFrame, partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()
+    ) -> None:
         """Adds ``df`` to ``table`` by column name, creating the table when absent.
 
         An adopted table is first rewritten into the warehouse, so data that
         the warehouse does not own is never written to.
         """
         if not self.exists(table):
-            self.replace(table, df, partition_by)
+            self.replace(table, df, partition_by, sort_within)
             return
         if not self.owns(table):
             current = self.read(table)
-            self.replace(table, current.unionByName(df, allowMissingColumns=True), partition_by)
+            self.replace(table, current.unionByName(df, allowMissingColumns=True), partition_by, sort_within)
             return
         columns = self.read(table).columns
-        ordered = df.select(*columns)
-        if partition_by:
-            ordered = ordered.sortWithinPartitions(*partition_by)
-        ordered.write.insertInto(self.name(table))
+        _laid(df.select(*columns), partition_by, sort_within).write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
 
     def drop(self, table: str) -> None:
