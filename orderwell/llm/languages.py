@@ -114,14 +114,33 @@ def train(texts: list[str], langs: list[str]) -> LanguageModel:
     return model
 
 
+def training_sample(docs: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> DataFrame:
+    """``lang`` and ``text`` of up to ``per_language`` rows of each language: those with the lowest hashes.
+
+    Rows are first counted by the length of their hash in bits. Each bit less
+    halves them, so the lengths that are needed hold only a few times
+    ``per_language`` rows, and only these are put in order. Rows that repeat
+    both ``doc_id`` and text count once.
+    """
+    known = docs.select("text", "lang", F.xxhash64("doc_id", "text").alias("hash"))
+    known = known.where("lang is not null").where(F.length("text").between(1, TRAIN_CHARS))
+    known = known.withColumn("bits", F.length(F.bin("hash")))
+    counts = known.groupBy("lang", "bits").agg(F.approx_count_distinct("hash").alias("n"))
+    shorter = Window.partitionBy("lang").orderBy("bits").rowsBetween(Window.unboundedPreceding, -1)
+    # Counts are estimates, so a fifth more is taken than they ask for.
+    needed = counts.withColumn("before", F.coalesce(F.sum("n").over(shorter), F.lit(0))).where(F.col("before") < 1.2 * per_language)
+    # One row for each language, of each of which the driver gets whole texts anyway.
+    longest = needed.groupBy("lang").agg(F.max("bits").alias("longest"))
+    low = known.join(F.broadcast(longest), "lang").where("bits <= longest")
+    low = low.groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    ranked = Window.partitionBy("lang").orderBy("bits", "hash")
+    places = low.withColumn("bits", F.length(F.bin("hash"))).withColumn("place", F.row_number().over(ranked))
+    return places.where(F.col("place") <= per_language).select("lang", "place", "text")
+
+
 def fit(docs: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> LanguageModel:
-    """Train on a sample of the rows that have a ``lang``, picked by a hash of ``doc_id``."""
-    known = docs.select("doc_id", "text", "lang").where("lang is not null").where(F.length("text").between(1, TRAIN_CHARS))
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    places = known.select("doc_id", "lang").withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= per_language)
-    # At most per_language small rows for each language.
-    rows = known.join(F.broadcast(places), ["doc_id", "lang"]).collect()
-    rows = sorted(rows, key=lambda r: (r.lang, r.place, r.text))
+    """Train on a bounded sample of the rows that have a ``lang``."""
+    rows = sorted(training_sample(docs, per_language).collect(), key=lambda r: (r.lang, r.place))
     return train([r.text for r in rows], [r.lang for r in rows])
 
 

@@ -77,3 +77,14 @@ def test_languages_of_unseen_texts(spark):
     assert [x["lang"] == "und" for x in odd] == [True, True, True, False]
     assert all(0 <= x["score"] <= 1 for x in odd)
     assert languages.train([], []).predict(pa.array(["word"])).to_pylist() == [{"lang": "und", "score": 0.0}]
+
+
+def test_language_sample_is_bounded_and_counts_repeated_rows_once(spark):
+    kept = [(i, f"word {i}", "en") for i in range(3000)] + [(i, f"mot {i}", "fr") for i in range(9)]
+    rows_ = [*kept, *[(7, "word 7", "en")] * 1500, (None, "x", "fr"), (5, "", "fr"), (6, None, "fr"), (8, "y", None)]
+    docs = spark.createDataFrame(rows_, "doc_id long, text string, lang string")
+    found = languages.training_sample(docs, per_language=50).collect()
+    assert sorted(r.place for r in found if r.lang == "en") == list(range(1, 51))
+    assert len({r.text for r in found if r.lang == "en"}) == 50
+    assert {r.text for r in found if r.lang == "fr"} == {"x", *(f"mot {i}" for i in range(9))}
+    assert len(found) == 60
