@@ -1,10 +1,10 @@
 """Scoring texts with a word-pair language model, run as a backoff automaton.
 
 Each word is a state; a text's beginning is the state of the end mark. A state
-has an arc, with its smoothed log-probability, for every word that followed it
-at least twice, and a failure arc to the root, which knows all words. A text is
-read once from left to right: each word adds the weight of its arc, or of the
-failure arc and the root's arc, and leads to its own state.
+has an arc, with its smoothed log-probability, for every word that ever followed
+it, and a failure arc to the root, which knows all words. A text is read once
+from left to right: each word adds the weight of its arc, or of the failure arc
+and the root's arc, and leads to its own state.
 
 The automaton is a pair of tables that grow with the texts learned from: all
 words and all arcs. Their most frequent part, whose size is fixed (``FREQUENT``,
@@ -223,7 +223,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", doc_
             yield batch.append_column("id", pa.array(word_ids(batch.column(0), frequent)))
 
     words = counts.mapInArrow(identify, "word string, n long, id long").withColumn("root", F.log10((F.col("n") + 1) / unseen))
-    arcs, states = arcs_and_states(stored(pair_counts(learn_from, frequent, text).where("n > 1")), words)
+    arcs, states = arcs_and_states(stored(pair_counts(learn_from, frequent, text)), words)
     arcs = stored(arcs)
     sent_arcs = most_frequent(arcs, ARCS).sort_by("pair")
     least = pc.min(sent_arcs["n"]).as_py()

@@ -22,7 +22,7 @@ def test_scores_match_plain_sums_whatever_part_is_sent(spark, monkeypatch, sent)
     learned = [tokens(t) for i, t in enumerate(odd_texts()) if i % 4]
     counts = Counter(w for t in learned for w in t)
     pairs = Counter(pair for t in learned for pair in zip(["", *t], t))
-    arcs = {pair: (n - language_model.DISCOUNT) / counts[pair[0]] for pair, n in pairs.items() if n > 1}
+    arcs = {pair: (n - language_model.DISCOUNT) / counts[pair[0]] for pair, n in pairs.items()}
     left = Counter({w: 1.0 for w in counts})
     for (first, _), share in arcs.items():
         left[first] -= share
@@ -52,6 +52,14 @@ def test_arcs_of_a_state_add_up_to_one_and_help_unseen_texts(spark):
     assert all(math.isfinite(row.score) and row.score <= 0 for row in scores)
 
 
+def test_a_pair_seen_once_is_likelier_than_one_never_seen(spark):
+    learned = spark.createDataFrame(rows(["solan mimer", "dutor pavek"]), SCHEMA)
+    asked = spark.createDataFrame(rows(["solan mimer", "solan pavek"]), SCHEMA)
+    seen, unseen = sorted(language_model.score_texts(asked, learned).collect(), key=lambda row: row.doc_id)
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score > unseen.score + 0.3
+
+
 def test_no_rows_and_nothing_learned(spark):
     docs = spark.createDataFrame(rows(["a b", None]), SCHEMA)
     assert language_model.score_texts(docs.limit(0), docs).isEmpty()
