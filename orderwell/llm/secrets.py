@@ -3,9 +3,11 @@
 Credentials that the patterns label train one automaton for each kind. Its
 states start as a tree of all their beginnings; states whose continuations
 differ no more than chance would have it are merged, until a small
-probabilistic automaton of the format is left. Ordinary long tokens train one
-more. Every long token of a text that no pattern covers is then scored by how much
-likelier a credential's format makes it than the ordinary one does.
+probabilistic automaton of the format is left. One more is trained on tokens
+known to be ordinary: plain words of the texts and numbers, alone and joined. Every
+long token of a text that no pattern covers is then scored by how much likelier a
+credential's format makes it than the ordinary one does. A fixed ratio decides, so
+any share of these tokens can be credentials.
 
 The automata see the kind of each character (digit, ``a`` to ``f``, other small
 letter, capital, or the sign itself), so they learn formats, not values. They are
@@ -18,15 +20,19 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import defaultdict, deque
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwell.llm.lineage import cut
 from orderwell.llm.text import as_list, by_slices
 
 # Patterns of labelled credentials, in the order in which spans of equal start are listed.
@@ -41,6 +47,9 @@ ASSIGNED_LENGTH = 6
 LEARNED = "format"
 ORDINARY = "ordinary"
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
+# Words in usual case and numbers, with nothing but a full stop next to them.
+PLAIN = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)\.?(?![A-Za-z0-9+/_.=-])")
+JOINTS = ("", "-", "_", "", ".", "/", "", "=")
 # A text without a match of this has neither spans nor tokens to score.
 WORTH_A_LOOK = r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[A-Za-z0-9+/_.=-]{20}"
 
@@ -77,6 +86,21 @@ def other_tokens(text: str, spans: list[tuple[int, int, str, str]]) -> list[tupl
     return out
 
 
+def ordinary_tokens(text: str) -> list[str]:
+    """Plain words from a place in the text that its checksum picks: one alone, then two joined, and so on.
+
+    The checksum itself, whole or in parts, stands for numbers and dates, which a corpus may hold too few of to learn.
+    """
+    seed = zlib.crc32(text.encode("utf-8", "replace"))
+    words = [m.group() for m in islice(PLAIN.finditer(text, seed % max(1, len(text) - 400)), 21)]
+    digits, size = str(seed), 1 + seed % 10
+    out = ["-_./"[seed % 4].join(digits[i : i + size] for i in range(0, len(digits), size))]
+    while words:
+        run, words = words[: len(out)], words[len(out) :]
+        out.append(JOINTS[(seed + len(out)) % len(JOINTS)].join([*(w.rstrip(".") for w in run[:-1]), run[-1]]))
+    return out
+
+
 @dataclass
 class Automaton:
     """A probabilistic automaton: log-probabilities of arcs and of ending, by state; state 0 is the start."""
@@ -164,10 +188,9 @@ def infer(tokens: list[str], risk: float = MERGE_RISK) -> Automaton:
 
 @dataclass
 class SecretModel:
-    """An automaton for each kind of token it was shown, and the gain that counts as a credential."""
+    """An automaton for each kind of token it was shown."""
 
     automata: dict[str, Automaton] = field(default_factory=dict)
-    least: float = LEAST_GAIN
 
     def gain(self, token: str) -> float:
         """Log-likelihood by the best credential format over the ordinary one, for each character."""
@@ -179,7 +202,7 @@ class SecretModel:
         known = known_spans(text)
         found = [(start, end, kind) for start, end, kind, _ in known]
         if ORDINARY in self.automata and len(self.automata) > 1:
-            found += [(start, end, LEARNED) for start, end, token in other_tokens(text, known) if self.gain(token) >= self.least]
+            found += [(start, end, LEARNED) for start, end, token in other_tokens(text, known) if self.gain(token) >= LEAST_GAIN]
         return [{"kind": kind, "start": start, "end": end} for start, end, kind in sorted(found, key=lambda s: s[0])]
 
 
@@ -193,11 +216,10 @@ def _map_texts(function, texts: pa.Array) -> list:
 
 
 def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``kind`` and ``token`` of all credentials that the patterns label, and of all ordinary long tokens."""
+    """``kind`` and ``token`` of all credentials that the patterns label, and of ordinary tokens from each text."""
 
     def tokens(text: str) -> list[dict]:
-        known = known_spans(text)
-        found = {(kind, token) for _, _, kind, token in known} | {(ORDINARY, token) for _, _, token in other_tokens(text, known)}
+        found = {(kind, token) for _, _, kind, token in known_spans(text)} | {(ORDINARY, token) for token in ordinary_tokens(text)}
         return [{"kind": kind, "token": token[:TRAIN_LENGTH]} for kind, token in found]
 
     @F.arrow_udf("array<struct<kind string, token string>>")
@@ -209,20 +231,16 @@ def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def train(tokens: dict[str, list[str]]) -> SecretModel:
-    """One automaton for each kind. No more than one in a hundred ordinary tokens may pass for a credential."""
-    model = SecretModel({kind: infer(found) for kind, found in tokens.items() if found})
-    if ORDINARY in model.automata and len(model.automata) > 1:
-        gains = [model.gain(token) for token in tokens[ORDINARY]]
-        model.least = max(LEAST_GAIN, float(np.quantile(gains, 0.99)))
-    return model
+    """One automaton for each kind."""
+    return SecretModel({kind: infer(found) for kind, found in tokens.items() if found})
 
 
 def fit(docs: DataFrame, text: str = "text", per_kind: int = TRAIN_TOKENS) -> SecretModel:
     """Train on up to ``per_kind`` distinct tokens of each kind, picked by a hash."""
-    ranked = Window.partitionBy("kind").orderBy(F.xxhash64("token"), "token")
-    picked = labelled_tokens(docs, text).distinct().withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= per_kind)
+    found = cut(labelled_tokens(docs, text).distinct())
+    first = [found.where(F.col("kind") == kind).orderBy(F.xxhash64("token"), "token").limit(per_kind) for kind in (*PATTERNS, ORDINARY)]
     tokens: dict[str, list[str]] = {}
-    for row in sorted(picked.collect(), key=lambda r: (r.kind, r.place)):
+    for row in reduce(DataFrame.unionAll, first).orderBy("kind", F.xxhash64("token"), "token").collect():
         tokens.setdefault(row.kind, []).append(row.token)
     return train(tokens)
 

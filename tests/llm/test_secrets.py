@@ -41,6 +41,19 @@ def test_formats_are_told_from_ordinary_tokens(spark):
     assert all([s.kind for s in found[i]] == ["assign", "hex"] for i in range(200))
 
 
+def test_all_bare_credentials_are_found_however_many_there_are(spark):
+    # All credentials here are invented.
+    r = random.Random(10)
+    texts = [f"{sentence(r, 9)} token={made_up(r, '0123456789abcdef', 40)} {sentence(r, 9)}" for _ in range(100)]
+    bare = [made_up(r, "0123456789abcdef", 20) + "-" + made_up(r, "0123456789abcdef", 20) for _ in range(100)]
+    plain = [sentence(r, 6).replace(" ", r.choice(["", "-", "/", "_"])) for _ in range(200)]
+    texts += [f"{sentence(r, 9)} {token} {sentence(r, 9)}" for token in bare + plain]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    model = secrets.fit(docs)
+    found = [text[s["start"] : s["end"]] for text in texts for s in model.spans(text) if s["kind"] == secrets.LEARNED]
+    assert found == bare
+
+
 def test_merging_keeps_the_shares_of_a_format():
     r = random.Random(9)
     automaton = secrets.infer(["AB" + made_up(r, "0123456789", 18) for _ in range(500)])
