@@ -5,9 +5,9 @@ states start as a tree of all their beginnings; states whose continuations
 differ no more than chance would have it are merged, until a small
 probabilistic automaton of the format is left. One more is trained on tokens
 known to be ordinary: plain words of the texts and numbers, alone and joined. Every
-long token of a text that no pattern covers is then scored by how much likelier a
-credential's format makes it than the ordinary one does. A fixed ratio decides, so
-any share of these tokens can be credentials.
+token that no pattern covers, from the least length of a credential on, is then scored
+by how much likelier a credential's format makes it than the ordinary one does. A fixed
+ratio decides, so any share of these tokens can be credentials.
 
 The automata see the kind of each character (digit, ``a`` to ``f``, other small
 letter, capital, or the sign itself), so they learn formats, not values. They are
@@ -46,19 +46,21 @@ PATTERNS = {
 ASSIGNED_LENGTH = 6
 LEARNED = "format"
 ORDINARY = "ordinary"
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
+TOKEN = re.compile(rf"[A-Za-z0-9+/_.=-]{{{ASSIGNED_LENGTH},}}")
 # Words in usual case and numbers, with nothing but a full stop next to them.
 PLAIN = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)\.?(?![A-Za-z0-9+/_.=-])")
 JOINTS = ("", "-", "_", "", ".", "/", "", "=")
 # A text without a match of this has neither spans nor tokens to score.
-WORTH_A_LOOK = r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[A-Za-z0-9+/_.=-]{20}"
+WORTH_A_LOOK = TOKEN.pattern
 
 TRAIN_TOKENS = 2000
 TRAIN_LENGTH = 64
 MERGE_RISK = 0.2
 UNSEEN = math.log(1e-4)
-# Least gain in log-likelihood for each character.
-LEAST_GAIN = 0.3
+# Least gain in log-likelihood for each character, and for a whole token: a few letters alone prove little.
+LEAST_GAIN, LEAST_PROOF = 0.3, 6.0
+# Tokens whose verdict a model remembers, as most words come again.
+REMEMBERED = 200_000
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _KINDS = str.maketrans({chr(c): "0" if c < 58 else "A" if c < 91 else "a" if c < 103 else "g" for c in range(48, 123) if chr(c).isalnum()})
@@ -76,25 +78,24 @@ def known_spans(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def other_tokens(text: str, spans: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str]]:
-    """Long tokens that overlap none of ``spans``."""
-    out, at, reach = [], 0, 0
-    for m in TOKEN.finditer(text):
-        while at < len(spans) and spans[at][0] < m.end():
-            reach, at = max(reach, spans[at][1]), at + 1
-        if reach <= m.start():
-            out.append((m.start(), m.end(), m.group()))
+    """Tokens as long as a credential outside ``spans``, and the parts that these leave of longer ones."""
+    out, at = [], 0
+    for start, end in [*(span[:2] for span in spans), (len(text), len(text))]:
+        if start > at:
+            out += [(m.start(), m.end(), m.group()) for m in TOKEN.finditer(text, at, start)]
+        at = max(at, end)
     return out
 
 
 def ordinary_tokens(text: str) -> list[str]:
     """Plain words from a place in the text that its checksum picks: one alone, then two joined, and so on.
 
-    The checksum itself, whole or in parts, stands for numbers and dates, which a corpus may hold too few of to learn.
+    The checksum itself, whole or in parts, stands for numbers, dates and addresses, which a corpus may hold too few of.
     """
     seed = zlib.crc32(text.encode("utf-8", "replace"))
     words = [m.group() for m in islice(PLAIN.finditer(text, seed % max(1, len(text) - 400)), 21)]
-    digits, size = str(seed), 1 + seed % 10
-    out = ["-_./"[seed % 4].join(digits[i : i + size] for i in range(0, len(digits), size))]
+    parts = [str(seed)] if seed % 5 == 0 else [str((seed >> 7 * i) % 10 ** (1 + (seed >> i) % 4)) for i in range(2 + seed % 3)]
+    out = ["-_./"[seed % 4].join(parts)]
     while words:
         run, words = words[: len(out)], words[len(out) :]
         out.append(JOINTS[(seed + len(out)) % len(JOINTS)].join([*(w.rstrip(".") for w in run[:-1]), run[-1]]))
@@ -109,10 +110,10 @@ class Automaton:
     ends: list[float]
 
     def log_likelihood(self, token: str) -> float:
-        """Log-probability of the token's format. After a character that no arc has, it goes on from the same state."""
+        """Log-probability of the token's format. After a character that no arc has, it goes on from the start."""
         state, total = 0, 0.0
         for letter in token.translate(_KINDS):
-            state, gain = self.arcs[state].get(letter, (state, UNSEEN))
+            state, gain = self.arcs[state].get(letter, (0, UNSEEN))
             total += gain
         return total + self.ends[state]
 
@@ -191,18 +192,27 @@ class SecretModel:
     """An automaton for each kind of token it was shown."""
 
     automata: dict[str, Automaton] = field(default_factory=dict)
+    judged: dict[str, bool] = field(default_factory=dict, repr=False, compare=False)
 
     def gain(self, token: str) -> float:
         """Log-likelihood by the best credential format over the ordinary one, for each character."""
         ordinary = self.automata[ORDINARY].log_likelihood(token)
         return (max(a.log_likelihood(token) for k, a in self.automata.items() if k != ORDINARY) - ordinary) / len(token)
 
+    def is_credential(self, token: str) -> bool:
+        """Whether a credential's format explains the token clearly better than the ordinary one."""
+        if token not in self.judged:
+            if len(self.judged) >= REMEMBERED:
+                self.judged.clear()
+            self.judged[token] = self.gain(token) >= max(LEAST_GAIN, LEAST_PROOF / len(token))
+        return self.judged[token]
+
     def spans(self, text: str) -> list[dict]:
         """All spans of a text, by start."""
         known = known_spans(text)
         found = [(start, end, kind) for start, end, kind, _ in known]
         if ORDINARY in self.automata and len(self.automata) > 1:
-            found += [(start, end, LEARNED) for start, end, token in other_tokens(text, known) if self.gain(token) >= LEAST_GAIN]
+            found += [(start, end, LEARNED) for start, end, token in other_tokens(text, known) if self.is_credential(token)]
         return [{"kind": kind, "start": start, "end": end} for start, end, kind in sorted(found, key=lambda s: s[0])]
 
 

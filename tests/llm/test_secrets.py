@@ -54,6 +54,22 @@ def test_all_bare_credentials_are_found_however_many_there_are(spark):
     assert found == bare
 
 
+def test_short_credentials_and_those_next_to_known_ones_are_found(spark):
+    # All credentials here are invented.
+    r = random.Random(11)
+    words = [*sentence(r, 20).split(), "facade", "decade", "added", "faced"]
+    texts = [f"{' '.join(r.choices(words, k=40))} token={made_up(r, '0123456789abcdef', 40)}" for _ in range(200)]
+    short = ["7c2e9b", "4f08a1d6", "9b3d5e7f1a2c", "e1" * 9]
+    beside = "5d7a3c9e1b2f"
+    texts += [f"{sentence(r, 9)} {token} facade 2024-01-15 {sentence(r, 9)}" for token in short]
+    texts.append(f"AKIA{'B2' * 8}/{beside}")
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    model = secrets.fit(docs)
+    spans = {r.doc_id: r.spans for r in docs.select("doc_id", secrets.secrets(model, "text").alias("spans")).collect()}
+    found = [texts[i][s.start : s.end] for i in sorted(spans) for s in spans[i] if s.kind == secrets.LEARNED]
+    assert found == [*short, f"/{beside}"]
+
+
 def test_merging_keeps_the_shares_of_a_format():
     r = random.Random(9)
     automaton = secrets.infer(["AB" + made_up(r, "0123456789", 18) for _ in range(500)])
