@@ -1,18 +1,20 @@
 """Named corpus queries: each takes a session and a folder of Parquet tables and returns a DataFrame.
 
 Every query reads its whole table: ``documents`` (``doc_id``, ``text``,
-``lang``, ``source``), ``labels`` or ``embeddings``.
+``lang``, ``source``), ``labels``, ``embeddings`` or ``pages``.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.llm import bpe, exact_dedup, language_model, languages, mixing, neighbours, passages, secrets, simhash
+from orderwell.llm import bpe, exact_dedup, language_model, languages, mixing, neighbours, passages, secrets, simhash, warc, whitening
 from orderwell.llm import toxicity as tox
+from orderwell.llm.lineage import shared_folder
 from orderwell.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -123,3 +125,21 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, sf_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as read back from web archives written of all of them, repeated payloads as revisits."""
+    folder = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).where("damage is null").select(
+        warc.page_of("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_of("refers_to").cast("long").alias("refers_to"),
+    )
