@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.operators import loads
+from orderwell.plans import key_ranges
 from orderwell.plans.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,36 +53,18 @@ class _Held:
         self.df.unpersist()
 
 
-def keyed_upsert(
-    wh: Warehouse,
-    table: str,
-    batch: DataFrame,
-    key: str = "OrderID",
-    bucketed: bool = True,
-) -> None:
+def keyed_upsert(wh: Warehouse, table: str, batch: DataFrame, key: str = "OrderID") -> None:
     """Replaces stored rows whose key is in ``batch``, then adds the batch rows.
 
     An empty batch changes nothing; a batch without the key column raises
-    before anything is read. The new table is bucketed on the key, so the
-    next upsert reads it already hash-partitioned and shuffles only the
-    batch, not the whole table. A table keeps its bucket count; a table
-    bucketed for the first time gets ``spark.sql.shuffle.partitions``
-    buckets, the partition count the cluster is sized for.
+    before anything is read. The table is kept in ranges of its key, so this
+    reads and rewrites only the ranges that the batch has keys in.
     """
     if key not in batch.columns:
         raise loads.MissingKeyError(f"batch has no key column {key!r}")
     with _Held(batch) as held:
-        if _empty(held):
-            return
-        stored = wh.read(table)
-        spec = wh.bucket_spec(table)
-        current = spec[1] if spec and spec[0] == key else None
-        buckets = current or int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
-        wh.replace(
-            table,
-            loads.keyed_upsert(stored, held.select(*stored.columns), key, current),
-            bucket_by=(key, buckets) if bucketed else None,
-        )
+        if not _empty(held):
+            key_ranges.upsert(wh, table, held, key)
 
 
 def staged_upsert(wh: Warehouse, table: str, batch: DataFrame, run_id: str, key: str = "OrderID",
@@ -90,6 +73,7 @@ def staged_upsert(wh: Warehouse, table: str, batch: DataFrame, run_id: str, key:
 
     Staging fixes the batch once, so the delete side and the insert side of
     the upsert read the same rows even if the batch's source is recomputed.
+    With ``partition_by`` the whole table is rewritten, in folders by these columns.
     """
     if key not in batch.columns:
         raise loads.MissingKeyError(f"batch has no key column {key!r}")
@@ -97,9 +81,13 @@ def staged_upsert(wh: Warehouse, table: str, batch: DataFrame, run_id: str, key:
     wh.save_managed(staging, batch)
     try:
         staged = wh.read(staging)
-        if not _empty(staged):
+        if _empty(staged):
+            return
+        if partition_by:
             stored = wh.read(table)
             wh.replace(table, loads.keyed_upsert(stored, staged.select(*stored.columns), key), partition_by, sort_within)
+        else:
+            key_ranges.upsert(wh, table, staged, key)
     finally:
         wh.drop(staging)
 
@@ -140,15 +128,7 @@ def lay_out_history(wh: Warehouse, table: str, history: DataFrame, rows_per_file
     instead of one small file per day from every task. The files go to a new
     folder and the table switches once.
     """
-    laid = history.repartitionByRange("load_date", *HISTORY_LAYOUT).sortWithinPartitions("load_date", *HISTORY_LAYOUT)
-    location = wh.path(table, f"v-{uuid.uuid4().hex}")
-    (
-        laid.write.mode("errorifexists")
-        .option("maxRecordsPerFile", str(rows_per_file))
-        .partitionBy("load_date")
-        .parquet(location)
-    )
-    wh.switch_to(table, location, partition_by=("load_date",))
+    wh.replace(table, history, ("load_date",), HISTORY_LAYOUT, maxRecordsPerFile=str(rows_per_file))
 
 
 def compact_history(wh: Warehouse, table: str, rows_per_file: int = 1_000_000) -> None:
@@ -176,14 +156,8 @@ def lookup_layout(wh: Warehouse, table: str, df: DataFrame, files: int | None =
     """
     ranges = (files, *LOOKUP_LAYOUT) if files else LOOKUP_LAYOUT
     laid = df.repartitionByRange(*ranges).sortWithinPartitions(*LOOKUP_LAYOUT)
-    location = wh.path(table, f"v-{uuid.uuid4().hex}")
-    (
-        laid.write.mode("errorifexists")
-        .option("parquet.bloom.filter.enabled#CustomerName", "true")
-        .option("parquet.bloom.filter.enabled#OrderID", "true")
-        .parquet(location)
-    )
-    wh.switch_to(table, location)
+    filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in ("CustomerName", "OrderID")}
+    wh.replace(table, laid, **filters)
 
 
 def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
@@ -239,8 +213,7 @@ def evolve_append(wh: Warehouse, table: str, batch: DataFrame) -> None:
     added = [f for f in batch.schema.fields if f.name not in current]
     if added:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-        wh.spark.sql(f"ALTER TABLE {wh.name(table)} ADD COLUMNS ({columns})")
-        wh.spark.catalog.refreshTable(wh.name(table))
+        wh.add_columns(table, columns)
     full = wh.read(table).columns
     aligned = batch.select(*[F.col(f"`{c}`") if c in batch.columns else F.lit(None).alias(c) for c in full])
     wh.append(table, aligned.select(*[F.col(f"`{c}`").cast(wh.read(table).schema[c].dataType) for c in full]))

@@ -2,15 +2,23 @@
 
 Parquet tables cannot be updated in place, and overwriting a path that a job
 is reading deletes its input. So every replacing write goes to a new folder,
-and only after it succeeds does ``ALTER TABLE ... SET LOCATION`` point the
-table at it: readers see the old table or the new one, never a mix. Tables
-can also adopt existing read-only data; the first write to such a table
-rewrites it into the warehouse instead of touching the original files.
+and only after it succeeds does the table's name point at it: readers see the
+old table or the new one, never a mix. Tables can also adopt existing read-only
+data; the first write to such a table rewrites it into the warehouse instead of
+touching the original files.
 
-A warehouse that is opened by name outlives its session. Each replaced table
-first publishes a small record of its new folder, written as a whole or not at all;
-opening the warehouse registers the last record of every table. A run that dies
-while it switches a table thus leaves the old version or the new one.
+A table may consist of numbered *parts*, each in a folder of its own. A new version
+of it then writes only the parts that change and keeps the others' folders; the
+table's name is a view, which moves to the new set of parts in one step.
+
+Each version of a table is published as a small record of its folders and columns,
+written as a whole or not at all. A warehouse that is opened by name outlives its
+session: opening it registers the last record of every table. A run that dies while
+it switches a table thus leaves the old version or the new one.
+
+The current and the previous version of a table are kept. Folders that only older
+ones use are removed if this process wrote them; ``unused_folders`` lists those that
+earlier processes left.
 
 The root folder comes from the session's ``spark.checkpoint.dir``, a folder
 shared by the whole cluster, unless a caller names one.
@@ -22,16 +30,37 @@ import json
 import logging
 import tempfile
 import uuid
-from typing import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
-# Folder of a lasting warehouse that holds each table's records.
+# Folder of a warehouse that holds each table's records.
 RECORDS = "_published"
 
+# Column, hidden from readers, that numbers the parts of a table.
+PART = "_part"
+
+# Versions of a table that are kept.
+KEPT_VERSIONS = 2
+
+# Folders that this process wrote and has not removed, by the folder of their table.
+_written: dict[str, set[str]] = {}
+
+
+@dataclass(frozen=True)
+class Part:
+    """One part of a table: its folder, its number of rows, and what its writer noted about it."""
+
+    number: int
+    folder: str
+    rows: int
+    label: str | None = None
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a session in one process gets a local one when none is configured."""
@@ -65,6 +94,10 @@ def _laid(df: DataFrame, partition_by: Sequence[str], sort_within: Sequence[str]
     return df.sortWithinPartitions(*order) if order else df
 
 
+def _with_part(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(PART, IntegerType())])
+
+
 class Warehouse:
     """A database whose tables live under ``<root>/<database>``."""
 
@@ -72,7 +105,6 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = f"{root.rstrip('/')}/{database}"
-        self.lasting = False
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None, prefix: str = "orderwell") -> "Warehouse":
@@ -86,40 +118,65 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str, database: str = "orderwell") -> "Warehouse":
         """The lasting warehouse in ``<root>/<database>``, with its tables as last published; made if absent."""
         wh = cls(spark, root, database)
-        wh.lasting = True
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(wh.location)}'")
         for table, record in wh.published().items():
             if not wh.exists(table):
-                wh._register(table, **record)
+                schema = StructType.fromJson(record["schema"])
+                if "parts" in record:
+                    parts = [Part(**part) for part in record["parts"]]
+                    if not wh.exists(record["entry"]):
+                        wh._register(record["entry"], _with_part(schema), record["location"], (PART,), parts)
+                    wh._show(table, schema, record["entry"])
+                else:
+                    wh._register(table, schema, record["location"], record.get("partition_by", ()))
         return wh
 
+    def add_columns(self, table: str, columns: str) -> None:
+        """Adds columns, given as in a schema text, that older rows read as NULL."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({columns})")
+        self.spark.catalog.refreshTable(self.name(table))
+        last = self._records(table, 1)[0]
+        self._publish(table, self.read(table).schema, **{name: value for name, value in last.items() if name != "schema"})
+
     def published(self) -> dict[str, dict]:
-        """The last complete record of each table: its folder and layout."""
-        found: dict[str, dict] = {}
-        for folder in sorted(self._list(self.path(RECORDS))):
-            table = folder.rsplit("/", 1)[-1]
-            done = [f for f in sorted(self._list(folder)) if self._path(f"{f}/_SUCCESS")[1]]
-            if done:
-                found[table] = json.loads(self.spark.read.text(done[-1]).first()["value"])
+        """The last record of each table: its folders, columns and layout."""
+        tables = [folder.rsplit("/", 1)[-1] for folder in self._list(self.path(RECORDS))]
+        return {table: self._records(table, 1)[0] for table in sorted(tables) if self._list(self.path(RECORDS, table))}
+
+    def _records(self, table: str, last: int) -> list[dict]:
+        """The newest records of a table, the newest first."""
+        files = sorted(f for f in self._list(self.path(RECORDS, table)) if f.endswith(".json"))
+        read = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+        found = []
+        for file in reversed(files[-last:]):
+            system, at, _ = self._path(file)
+            stream = system.open(at)
+            found.append(json.loads(read(stream, "UTF-8")))
+            stream.close()
         return found
 
-    def _publish(self, table: str, **record: object) -> None:
-        if not self.lasting:
-            return
-        folder = self.path(RECORDS, table)
-        line = self.spark.range(1).select(F.lit(json.dumps(record)).alias("value"))
-        line.coalesce(1).write.text(f"{folder}/{len(self._list(folder)):08d}")
-
-    def _path(self, path: str) -> tuple[object, bool]:
-        """The path's file system, and whether the path exists."""
-        jvm = self.spark.sparkContext._jvm
-        at = jvm.org.apache.hadoop.fs.Path(path)
-        system = at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return system, system.exists(at)
+    def _publish(self, table: str, schema: StructType, **record: object) -> None:
+        """Writes the next record of a table under a scratch name, then renames it."""
+        files = sorted(f for f in self._list(self.path(RECORDS, table)) if f.endswith(".json"))
+        number = int(files[-1].rsplit("/", 1)[-1].split(".")[0]) + 1 if files else 0
+        scratch = self.path(RECORDS, table, f"_{uuid.uuid4().hex}")
+        system, at, _ = self._path(scratch)
+        stream = system.create(at)
+        stream.write(json.dumps({"schema": schema.jsonValue(), **record}).encode())
+        stream.close()
+        final = self._path(self.path(RECORDS, table, f"{number:08d}.json"))[1]
+        if not system.rename(at, final):
+            raise RuntimeError(f"another run published table {table} at the same time")
+
+    def _path(self, path: str) -> tuple[object, object, bool]:
+        """The path's file system, the path in its terms, and whether it exists."""
+        context = self.spark.sparkContext
+        at = context._jvm.org.apache.hadoop.fs.Path(path)
+        system = at.getFileSystem(context._jsc.hadoopConfiguration())
+        return system, at, system.exists(at)
 
     def _list(self, folder: str) -> list[str]:
-        system, exists = self._path(folder)
-        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        system, at, exists = self._path(folder)
         return [x.getPath().toString() for x in system.listStatus(at)] if exists else []
 
     def name(self, table: str) -> str:
@@ -141,18 +198,10 @@ class Warehouse:
     def owns(self, table: str) -> bool:
         return self.location.split(":", 1)[-1] in self.table_location(table)
 
-    def bucket_spec(self, table: str) -> tuple[str, int] | None:
-        """``(column, buckets)`` when the table is bucketed on one column, else None."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
-        info = {r["col_name"]: r["data_type"] for r in rows}
-        if "Num Buckets" not in info:
-            return None
-        column = info.get("Bucket Columns", "").strip("[]` ")
-        return (column, int(info["Num Buckets"]))
-
     def adopt(self, table: str, path: str) -> None:
         """Registers existing Parquet data as ``table`` without copying or changing it."""
         self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{_quote(path)}'")
+        self._publish(table, self.read(table).schema, location=path)
 
     def comment(self, table: str, text: str) -> None:
         self.spark.sql(f"COMMENT ON TABLE {self.name(table)} IS '{_quote(text)}'")
@@ -161,6 +210,22 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Comment'").collect()
         return rows[0]["data_type"] if rows else None
 
+    def _write(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> str:
+        """Writes ``df`` to a new folder of the table, which a failed write takes away again; returns the folder."""
+        location = self.path(table, f"v-{uuid.uuid4().hex}")
+        try:
+            df.write.mode("errorifexists").options(**options).partitionBy(*partition_by).parquet(location)
+        except Exception:
+            self._remove(location)
+            raise
+        return location
+
+    def _remove(self, folder: str) -> None:
+        """Removes a folder that this process wrote."""
+        system, at, exists = self._path(folder)
+        if exists:
+            system.delete(at, True)
+
     def replace(
         self,
         table: str,
@@ -168,40 +233,14 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
         comment: str | None = None,
-        bucket_by: tuple[str, int] | None = None,
+        **options: str,
     ) -> None:
-        """Writes ``df`` to a new folder, then switches ``table`` to it in one catalog step.
-
-        With ``bucket_by=(column, n)`` the files are hash-bucketed and sorted
-        on the column, so later joins and aggregates on it read the table
-        already partitioned and shuffle only their other side.
-        """
-        location = self.path(table, f"v-{uuid.uuid4().hex}")
-        if bucket_by:
-            column, buckets = bucket_by
-            scratch = self.name(f"{table}__write_{uuid.uuid4().hex[:12]}")
-            (
-                df.write.mode("errorifexists")
-                .bucketBy(buckets, column)
-                .sortBy(column)
-                .option("path", location)
-                .saveAsTable(scratch)
-            )
-            # The scratch entry only named the files while writing; dropping it keeps them.
-            self.spark.sql(f"DROP TABLE {scratch}")
-        else:
-            _laid(df, partition_by, sort_within).write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
-        self.switch_to(table, location, partition_by, bucket_by)
+        """Writes ``df`` to a new folder, then switches ``table`` to it. ``options`` are those of the Parquet writer."""
+        self.switch_to(table, self._write(table, _laid(df, partition_by, sort_within), partition_by, **options), partition_by)
         if comment is not None:
             self.comment(table, comment)
 
-    def switch_to(
-        self,
-        table: str,
-        location: str,
-        partition_by: Sequence[str] = (),
-        bucket_by: tuple[str, int] | None = None,
-    ) -> None:
+    def switch_to(self, table: str, location: str, partition_by: Sequence[str] = ()) -> None:
         """Points ``table`` at fully written files in ``location`` (creating it when absent).
 
         A plain table switches in one ``ALTER TABLE ... SET LOCATION``. A table
@@ -212,35 +251,111 @@ class Warehouse:
         """
         name = self.name(table)
         schema = self.spark.read.parquet(location).schema
-        self._publish(table, location=location, partition_by=list(partition_by), bucket_by=bucket_by)
-        if not partition_by and self.exists(table) and self.read(table).schema == schema and (
-            self.bucket_spec(table) == bucket_by
-        ):
+        self._publish(table, schema, location=location, partition_by=list(partition_by))
+        if not partition_by and self.exists(table) and self.table_location(table) and self.read(table).schema == schema:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(location)}'")
         else:
             # The new table is registered, and its partitions recovered, under a
             # scratch name first; the live name is then gone only between a drop
             # and a rename, two catalog steps that read no files.
             staged = f"{table}__next_{uuid.uuid4().hex[:12]}"
-            self._register(staged, location, partition_by, bucket_by)
-            if self.exists(table):
-                self.spark.sql(f"DROP TABLE {name}")
+            self._register(staged, schema, location, partition_by)
+            self._drop_entry(table)
             self.spark.sql(f"ALTER TABLE {self.name(staged)} RENAME TO {name}")
         self.spark.catalog.refreshTable(name)
+        self._expire(table, [location])
+
+    def _drop_entry(self, table: str) -> None:
+        """Forgets a table or view; the files of both stay."""
+        if self.exists(table):
+            kind = "TABLE" if self.table_location(table) else "VIEW"
+            self.spark.sql(f"DROP {kind} {self.name(table)}")
 
     def _register(
-        self, table: str, location: str, partition_by: Sequence[str] = (), bucket_by: Sequence | None = None
+        self, table: str, schema: StructType, location: str, partition_by: Sequence[str] = (), parts: Iterable[Part] = ()
     ) -> None:
-        """Creates the catalog entry of fully written files, with their partition folders."""
-        schema = self.spark.read.parquet(location).schema
+        """Creates the catalog entry of fully written files, with their partition folders or the given parts."""
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        if bucket_by:
-            parts += f" CLUSTERED BY (`{bucket_by[0]}`) SORTED BY (`{bucket_by[0]}`) INTO {bucket_by[1]} BUCKETS"
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet{parts} LOCATION '{_quote(location)}'")
-        if partition_by:
+        by = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet{by} LOCATION '{_quote(location)}'")
+        places = " ".join(f"PARTITION ({PART}={p.number}) LOCATION '{_quote(p.folder)}'" for p in parts)
+        if places:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {places}")
+        elif partition_by and PART not in partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
 
+    def parts(self, table: str) -> list[Part]:
+        """The parts of a table's current version; none for a table in another layout."""
+        if not self.exists(table) or self.table_location(table):
+            return []
+        return [Part(**part) for part in self._records(table, 1)[0]["parts"]]
+
+    def read_parts(self, table: str, parts: Iterable[Part]) -> DataFrame:
+        """The rows of some parts of a table; no other part's files are read."""
+        record = self._records(table, 1)[0]
+        numbers = [part.number for part in parts]
+        return self.spark.table(self.name(record["entry"])).where(F.col(PART).isin(numbers)).drop(PART)
+
+    def replace_parts(self, table: str, df: DataFrame, labels: dict[int, str | None], kept: Sequence[Part] = ()) -> None:
+        """Makes ``table`` consist of the ``kept`` parts and of new ones, written from ``df``.
+
+        Column ``PART`` of ``df`` numbers the new parts, whose numbers are the keys of
+        ``labels``; parts without rows are left out. The view moves to the new
+        parts in one step; before the first step of a table that had another
+        layout, its name is free for a moment.
+        """
+        location = self._write(table, df, (PART,))
+        written = self.spark.read.schema(df.schema).parquet(location)
+        counts = {row[PART]: row["count"] for row in written.groupBy(PART).count().collect()}
+        new = [Part(n, f"{location}/{PART}={n}", counts[n], label) for n, label in labels.items() if n in counts]
+        schema = StructType([field for field in df.schema.fields if field.name != PART])
+        entry = f"{table}__parts_{uuid.uuid4().hex[:12]}"
+        parts = [*kept, *new]
+        self._register(entry, _with_part(schema), location, (PART,), parts)
+        self._publish(table, schema, entry=entry, location=location, parts=[asdict(part) for part in parts])
+        self._show(table, schema, entry)
+        self._expire(table, [part.folder for part in new])
+
+    def _show(self, table: str, schema: StructType, entry: str) -> None:
+        if self.exists(table) and self.table_location(table):
+            self._drop_entry(table)
+        columns = ", ".join(f"`{name}`" for name in schema.names)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT {columns} FROM {self.name(entry)}")
+
+    def _used(self, table: str) -> tuple[set[str], set[str]]:
+        """Folders and catalog entries that the kept versions of a table use."""
+        records = self._records(table, KEPT_VERSIONS)
+        folders = {part["folder"] for record in records for part in record.get("parts", ())}
+        folders |= {record["location"] for record in records if "parts" not in record}
+        return folders, {record["entry"] for record in records if "entry" in record}
+
+    def _expire(self, table: str, folders: Sequence[str]) -> None:
+        """Notes the folders written for the new version, and removes this process's folders that no kept version uses."""
+        mine = _written.setdefault(self.path(table), set())
+        mine |= set(folders)
+        used, entries = self._used(table)
+        for folder in mine - used:
+            self._remove(folder)
+            version, last = folder.rsplit("/", 1)
+            if last.startswith(PART) and not any(f"/{PART}=" in other for other in self._list(version)):
+                self._remove(version)
+        mine &= used
+        for old in self.spark.catalog.listTables(self.database, f"{table}__parts_*"):
+            if old.name not in entries:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(old.name)}")
+
+    def unused_folders(self) -> list[str]:
+        """Folders of tables that no kept version uses, left by earlier processes; nothing reads them any more."""
+        found = []
+        for table in self.published():
+            used = {self._path(folder)[1].toUri().getPath() for folder in self._used(table)[0]}
+            for version in self._list(self.path(table)):
+                inside = [folder for folder in self._list(version) if f"/{PART}=" in folder]
+                for folder in inside or [version]:
+                    if self._path(folder)[1].toUri().getPath() not in used:
+                        found.append(folder)
+        return sorted(found)
+
     def append(
         self, table: str, df: DataFrame, partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()
     ) -> None:

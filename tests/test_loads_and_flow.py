@@ -174,28 +174,6 @@ def test_strict_flow_raises_after_recording_failed_gate(spark):
     assert sinks_.wh.read(jobs.LEDGER).where("run_id = 'r2'").isEmpty()
 
 
-def test_second_upsert_does_not_shuffle_current_state(spark):
-    wh = Warehouse.create(spark)
-    wh.replace(jobs.STORE, tagged(text_rows(spark, {}, {}, {"OrderID": None}), "r0", T1))
-    sinks.keyed_upsert(wh, jobs.STORE, tagged(text_rows(spark, {"Status": "Delivered"}), "r1", T1))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert wh.bucket_spec(jobs.STORE) == ("OrderID", buckets)
-    update = tagged(text_rows(spark, {"OrderID": "O0002", "Status": "Returned"}, {"OrderID": "O0007"}), "r2", T2)
-    stored = wh.read(jobs.STORE)
-    plan = loads.keyed_upsert(stored, update, "OrderID", buckets)
-    plan.write.format("noop").mode("overwrite").save()
-    lines = plan._jdf.queryExecution().executedPlan().toString().split("\n")
-    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "Bucketed: true" in line]
-    assert scans
-    # Current state is the anti join's first child: no shuffle between the join and its bucketed scan.
-    join = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
-    scan = next(i for i in scans if i > join)
-    assert not any("Exchange" in line for line in lines[join + 1:scan])
-    sinks.keyed_upsert(wh, jobs.STORE, update)
-    got = {(r["OrderID"], r["Status"], r["run_id"]) for r in wh.read(jobs.STORE).collect()}
-    assert got == {("O0001", "Delivered", "r1"), ("O0002", "Returned", "r2"), (None, "Shipped", "r0"), ("O0007", "Shipped", "r2")}
-
-
 def test_alternate_flow_quarantines_invalid_rows(spark):
     sinks_ = _flow_warehouse(spark, text_rows(spark, {}))
     batch = text_rows(spark, *[{}] * 9, {"Email": "no at sign"})
