@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderwell.functions.ordering import total_order
 from orderwell.functions.text import to_order_date
-from orderwell.functions.time import whole_seconds_between
+from orderwell.functions.time import utc_date, whole_seconds_between
 from orderwell.operators.loads import STORE_COLUMNS
 
 TRACKED = "Status"
@@ -46,15 +46,18 @@ def unique_source(store: DataFrame, key: str = "OrderID") -> DataFrame:
 
 
 def snapshot_changes(source: DataFrame, snapshot: DataFrame, key: str = "OrderID") -> DataFrame:
-    """Each source key labelled ``new``, ``changed`` or ``unchanged`` against the open versions."""
-    opens = snapshot.where(F.col("valid_to").isNull()).select(key, F.struct(F.col(TRACKED)).alias("_open"))
-    joined = source.select(key, TRACKED).join(opens, key, "left")
-    change = (
-        F.when(F.col("_open").isNull(), "new")
-        .when(~F.col(TRACKED).eqNullSafe(F.col(f"_open.{TRACKED}")), "changed")
-        .otherwise("unchanged")
-    )
-    return joined.select(key, change.alias("change"))
+    """Each source key labelled ``new``, ``changed`` or ``unchanged`` against its open versions.
+
+    A key with several open versions has changed if any of them has another
+    status. One aggregate per key over both tables finds the labels.
+    """
+    status = F.struct(F.col(TRACKED))
+    opens = snapshot.where(F.col("valid_to").isNull()).select(key, status.alias("_open"), F.lit(None).alias("_now"))
+    both = source.select(key, F.lit(None).alias("_open"), status.alias("_now")).unionByName(opens)
+    found = both.groupBy(key).agg(F.max("_now").alias("_now"), F.min("_open").alias("_low"), F.max("_open").alias("_high"))
+    same = F.col("_low").eqNullSafe(F.col("_now")) & F.col("_high").eqNullSafe(F.col("_now"))
+    change = F.when(F.col("_low").isNull(), "new").when(same, "unchanged").otherwise("changed")
+    return found.where(F.col("_now").isNotNull()).select(key, change.alias("change"))
 
 
 def version_columns(at: Column, key: str = "OrderID") -> list[Column | str]:
@@ -69,30 +72,71 @@ def version_columns(at: Column, key: str = "OrderID") -> list[Column | str]:
     ]
 
 
+def check_time(snapshot: DataFrame, at: dt.datetime) -> None:
+    """Raises ``SnapshotTimeError`` when ``at`` is earlier than the latest ``updated_at``."""
+    last = snapshot.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+    at_utc = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+    if last is not None and round(at_utc.timestamp() * 1_000_000) < last:
+        raise SnapshotTimeError(f"snapshot time {at} is earlier than the last snapshot")
+
+
+def merge_versions(opens: DataFrame, source: DataFrame, at: dt.datetime, key: str = "OrderID") -> DataFrame:
+    """Open versions after a refresh at ``at``, and those that it opens.
+
+    ``source`` has unique, non-null keys. Each open version is judged on its own:
+    it closes if the source has its key with another status. A key gets one new
+    version if any of its versions closed or it had none. Both tables meet in
+    one shuffle by key; a key has a row for each open version, normally one.
+    """
+    when = F.lit(at).cast("timestamp")
+    both = opens.select(*SNAPSHOT_COLUMNS, F.lit(False).alias("_new")).unionByName(
+        source.select(*version_columns(when, key), F.lit(True).alias("_new"))
+    )
+    per_key = Window.partitionBy(key)
+    now = F.max(F.when(F.col("_new"), F.struct(TRACKED))).over(per_key)
+    closes = ~F.col("_new") & F.col("_now").isNotNull() & ~F.col(TRACKED).eqNullSafe(F.col(f"_now.{TRACKED}"))
+    judged = both.withColumn("_now", now).withColumn("_closes", closes)
+    had_none = F.count_if(~F.col("_new")).over(per_key) == 0
+    stays = ~F.col("_new") | had_none | (F.count_if("_closes").over(per_key) > 0)
+    after = judged.withColumn("_stays", stays).where("_stays")
+    return after.withColumn("valid_to", F.when(F.col("_closes"), when)).select(*SNAPSHOT_COLUMNS)
+
+
 def scd2_refresh(snapshot: DataFrame, source: DataFrame, at: dt.datetime, key: str = "OrderID") -> DataFrame:
     """The whole snapshot after a refresh at ``at`` from a source with unique, non-null keys.
 
     Raises ``SnapshotTimeError`` when ``at`` is earlier than the latest
-    ``updated_at``; a rerun at the same time changes nothing. A key
-    with several open versions closes all of them if one has another status.
+    ``updated_at``; a rerun at the same time changes nothing.
     """
-    last = snapshot.agg(F.max(F.unix_micros("updated_at"))).first()[0]
-    at_utc = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
-    at_micros = round(at_utc.timestamp() * 1_000_000)
-    if last is not None and at_micros < last:
-        raise SnapshotTimeError(f"snapshot time {at} is earlier than the last snapshot")
-    when = F.lit(at).cast("timestamp")
-    changes = snapshot_changes(source, snapshot, key)
-    closing = changes.where(F.col("change") == "changed").select(key, F.lit(True).alias("_close"))
-    opens = snapshot.where(F.col("valid_to").isNull()).join(closing, key, "left")
-    opens = opens.withColumn("valid_to", F.when(F.col("_close"), when)).drop("_close")
-    opening = source.join(changes.where(F.col("change") != "unchanged"), key, "left_semi").select(*source.columns)
-    kept = snapshot.where(F.col("valid_to").isNotNull())
-    return (
-        kept.select(*SNAPSHOT_COLUMNS)
-        .unionByName(opens.select(*SNAPSHOT_COLUMNS))
-        .unionByName(opening.select(*version_columns(when, key)))
+    check_time(snapshot, at)
+    closed = snapshot.where(F.col("valid_to").isNotNull()).select(*SNAPSHOT_COLUMNS)
+    return closed.unionByName(merge_versions(snapshot.where(F.col("valid_to").isNull()), source, at, key))
+
+
+def status_backlog_daily(snapshot: DataFrame) -> DataFrame:
+    """How many orders stood in each status at the end of every UTC day, from the first version's day to the last's.
+
+    Starts and ends of versions are summed per status and day, then running sums
+    are stretched to the next day with a change. So the rows that are shuffled
+    and the rows that are built follow the number of statuses and days, not of versions.
+    """
+    last = snapshot.agg(F.max("valid_from").alias("last")).select(utc_date("last")).first()
+    if last[0] is None:
+        return snapshot.select(F.lit(None).cast("date").alias("day"), TRACKED, F.lit(0).cast("long").alias("orders")).limit(0)
+    steps = F.array(
+        F.struct(utc_date("valid_from").alias("day"), F.lit(1).alias("step")),
+        F.struct(utc_date("valid_to").alias("day"), F.lit(-1).alias("step")),
     )
+    changes = snapshot.select(TRACKED, F.inline(steps)).where(F.col("day") <= F.lit(last[0]))
+    changes = changes.groupBy(TRACKED, "day").agg(F.sum("step").alias("step"))
+    in_order = Window.partitionBy(TRACKED).orderBy("day")
+    standing = changes.select(
+        TRACKED,
+        "day",
+        F.sum("step").over(in_order).alias("orders"),
+        F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(last[0])).alias("until"),
+    ).where("orders > 0")
+    return standing.select(F.explode(F.sequence("day", "until")).alias("day"), TRACKED, "orders")
 
 
 def snapshot_as_of(snapshot: DataFrame, at: dt.datetime) -> DataFrame:

@@ -96,6 +96,11 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.status_transitions(read_table(spark, folder, SNAPSHOT))
 
 
+def status_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders standing in each status at the end of every day of the snapshot."""
+    return snapshot.status_backlog_daily(read_table(spark, folder, SNAPSHOT))
+
+
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state keys labelled new, changed or unchanged against open snapshot versions."""
     source = snapshot.unique_source(read_table(spark, folder, STORE))

@@ -128,9 +128,15 @@ _UNIQUE_SOURCE = """SELECT s.* FROM order_store s
 SNAPSHOT_CHANGES_SQL = f"""WITH source AS ({_UNIQUE_SOURCE}),
 opens AS (SELECT OrderID, Status FROM order_snapshot WHERE valid_to IS NULL)
 SELECT s.OrderID,
-  CASE WHEN o.OrderID IS NULL THEN 'new'
-       WHEN s.Status IS DISTINCT FROM o.Status THEN 'changed' ELSE 'unchanged' END AS change
-FROM source s LEFT JOIN opens o USING (OrderID)"""
+  CASE WHEN count(o.OrderID) = 0 THEN 'new'
+       WHEN bool_or(s.Status IS DISTINCT FROM o.Status) THEN 'changed' ELSE 'unchanged' END AS change
+FROM source s LEFT JOIN opens o ON s.OrderID = o.OrderID GROUP BY s.OrderID"""
+
+STATUS_BACKLOG_DAILY_SQL = """WITH days AS (
+  SELECT unnest(generate_series(min(valid_from)::DATE, max(valid_from)::DATE, INTERVAL 1 DAY))::DATE AS day FROM order_snapshot)
+SELECT day, Status, count(*)::BIGINT AS orders
+FROM days JOIN order_snapshot ON valid_from < day + 1 AND (valid_to IS NULL OR valid_to >= day + 1)
+GROUP BY day, Status"""
 
 RUN_HEALTH_DAILY_SQL = """SELECT CAST(recorded_at AS DATE) AS run_date, count(*)::BIGINT AS runs,
   count(*) FILTER (WHERE success)::BIGINT AS succeeded, count(*) FILTER (WHERE NOT success)::BIGINT AS failed,
@@ -146,18 +152,15 @@ _ORDER_DATE = (
 )
 
 SCD2_SNAPSHOT_SQL = f"""WITH source AS ({_UNIQUE_SOURCE}),
-opens AS (SELECT OrderID, Status FROM order_snapshot WHERE valid_to IS NULL),
-changes AS (
-  SELECT s.OrderID, CASE WHEN o.OrderID IS NULL THEN 'new'
-                         WHEN s.Status IS DISTINCT FROM o.Status THEN 'changed' ELSE 'unchanged' END AS change
-  FROM source s LEFT JOIN opens o USING (OrderID))
+judged AS (
+  SELECT o.*, s.OrderID IS NOT NULL AND s.Status IS DISTINCT FROM o.Status AS closes
+  FROM order_snapshot o LEFT JOIN source s ON s.OrderID = o.OrderID WHERE o.valid_to IS NULL)
 SELECT {SNAPSHOT_COLUMNS} FROM order_snapshot WHERE valid_to IS NOT NULL
 UNION ALL
-SELECT {STORE_COLUMNS}, order_date, scd_id, updated_at, valid_from,
-  CASE WHEN OrderID IN (SELECT OrderID FROM changes WHERE change = 'changed') THEN {_SNAPSHOT_TIME} END AS valid_to
-FROM order_snapshot WHERE valid_to IS NULL
+SELECT {STORE_COLUMNS}, order_date, scd_id, updated_at, valid_from, CASE WHEN closes THEN {_SNAPSHOT_TIME} END AS valid_to
+FROM judged
 UNION ALL
 SELECT {STORE_COLUMNS}, {_ORDER_DATE} AS order_date,
   md5(OrderID || '|' || epoch_us({_SNAPSHOT_TIME})::VARCHAR) AS scd_id,
   {_SNAPSHOT_TIME} AS updated_at, {_SNAPSHOT_TIME} AS valid_from, NULL::TIMESTAMPTZ AS valid_to
-FROM source WHERE OrderID IN (SELECT OrderID FROM changes WHERE change <> 'unchanged')"""
+FROM source WHERE OrderID IN (SELECT OrderID FROM judged WHERE closes) OR OrderID NOT IN (SELECT OrderID FROM judged)"""

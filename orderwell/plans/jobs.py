@@ -23,7 +23,7 @@ from orderwell.operators.schema import schema_gate
 from orderwell.operators.ledger import LEDGER_SCHEMA, RESULT_COLUMNS, new_records, run_record
 from orderwell.operators.profile import profile_columns
 from orderwell.plans import loads as sinks
-from orderwell.plans.warehouse import Warehouse
+from orderwell.plans.warehouse import PART, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -304,16 +304,24 @@ def snapshot_refresh(wh: Warehouse, at: dt.datetime, table: str = SNAPSHOT, stor
     """Stores the status snapshot as refreshed from current state at ``at``, and returns it.
 
     The first refresh opens one version per order. Keys that current state
-    holds more than once are left alone until it holds them once. The table
-    switches to its new files in one step, and a rerun at the same time
+    holds more than once are left alone until it holds them once. Closed
+    versions are stored apart and never rewritten: a refresh reads and writes
+    the open versions and adds those that it closed. A rerun at the same time
     changes no row.
     """
     source = snapshot.unique_source(wh.read(store))
+    parts = wh.parts(table)
     if wh.exists(table):
-        refreshed = snapshot.scd2_refresh(wh.read(table), source, at)
+        snapshot.check_time(wh.read(table), at)
+        before = wh.read_parts(table, [part for part in parts if part.label == "open"]) if parts else wh.read(table)
     else:
-        refreshed = source.select(*snapshot.version_columns(F.lit(at).cast("timestamp")))
-    wh.replace(table, refreshed)
+        before = source.select(*snapshot.version_columns(F.lit(at).cast("timestamp"))).limit(0)
+    closed = before.where(F.col("valid_to").isNotNull()).select(*snapshot.SNAPSHOT_COLUMNS)
+    after = closed.unionByName(snapshot.merge_versions(before.where(F.col("valid_to").isNull()), source, at))
+    number = 1 + max((part.number for part in parts), default=-1)
+    numbered = after.withColumn(PART, F.when(F.col("valid_to").isNull(), number).otherwise(number + 1))
+    kept = [part for part in parts if part.label == "closed"]
+    wh.replace_parts(table, numbered, {number: "open", number + 1: "closed"}, kept)
     return wh.read(table)
 
 
