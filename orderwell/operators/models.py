@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwell.functions.arithmetic import percentage, tax
 from orderwell.functions.keys import surrogate_key
-from orderwell.functions.text import unsigned_number
+from orderwell.functions.text import WHITE_SPACE_CHARS, to_order_date, unsigned_number
 
 # The eleven order columns, in table order.
 ORDER_COLUMNS = (
@@ -78,6 +79,38 @@ def order_percentages(staged: DataFrame) -> DataFrame:
     )
 
 
+def _exact_sum(amount: Column) -> Column:
+    """A sum of doubles that doesn't depend on the order of rows, as the values are added up as decimals.
+
+    Amounts too large for that (from 10**28 on) are added up as doubles.
+    """
+    exact = amount.try_cast("decimal(38,10)")
+    total = F.when(F.count(exact) == F.count(amount), F.try_sum(exact))
+    return F.coalesce(total.cast("double"), F.sum(amount))
+
+
+def customer_dashboard(staged: DataFrame, rate: float = TAX_RATE) -> DataFrame:
+    """Each customer's staged orders, amounts, tax and last order date by status.
+
+    A customer is an email address, whatever its case (A to Z) and outer white
+    space; orders without one together are the customer NULL.
+    """
+    email = F.btrim(F.translate("Email", ascii_uppercase, ascii_lowercase), F.lit(WHITE_SPACE_CHARS))
+    rows = staged.select(
+        F.nullif(email, F.lit("")).alias("customer"),
+        "Status",
+        "TotalAmount",
+        tax("UnitPrice", "Quantity", rate).alias("tax_amount"),
+        to_order_date("OrderDate").alias("order_date"),
+    )
+    return rows.groupBy("customer", "Status").agg(
+        F.count("*").alias("orders"),
+        _exact_sum(F.col("TotalAmount")).alias("total_amount"),
+        _exact_sum(F.col("tax_amount")).alias("tax_amount"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
 def date_spine(spark: SparkSession, start: dt.date = SPINE_START, end: dt.date = SPINE_END) -> DataFrame:
     """One ``date_day`` per day from ``start`` up to, not including, ``end``.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwell.functions.exports import export_day, storefront
-from orderwell.operators import dedup, profile, quality, rules
+from orderwell.operators import audit, dedup, profile, quality, rules
 from orderwell.operators.schema import schema_gate
 from orderwell.operators.trends import storefront_quality_drift as drift
 from orderwell.sources.tables import FEED, read_table
@@ -29,6 +29,11 @@ def annotated_batch(spark: SparkSession, folder: str) -> DataFrame:
     return quality.annotate(batch(spark, folder))
 
 
+def unloaded_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose newest exported row was quarantined or came in a file that failed the gate."""
+    return audit.unloaded_orders(feed(spark, folder))
+
+
 def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """One row per OrderID (NULL as one key); the first by export file and line survives."""
     return batch(spark, folder)

@@ -246,3 +246,25 @@ scored AS (
 SELECT storefront, export_day, total_rows, clean_rows, score::DOUBLE AS score, trailing_score::DOUBLE AS trailing_score,
   coalesce(score < trailing_score - 10.0, false) AS dropped
 FROM scored"""
+
+_EXPORT_DAY = "try_strptime(regexp_extract(export_id, 'orders_([0-9]{8})', 1), '%Y%m%d')"
+
+UNLOADED_ORDERS_SQL = f"""
+WITH per_file AS (
+  SELECT * EXCLUDE (_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY export_id, OrderID
+      ORDER BY line_no ASC NULLS LAST, {tie_break(FEED_COLUMNS, ("OrderID", "export_id", "line_no"))}) AS _rank
+    FROM order_feed) WHERE _rank = 1
+), annotated AS (SELECT *, {REASON_SQL} AS quarantine_reason FROM per_file),
+files AS (
+  SELECT export_id, count(*) FILTER (WHERE quarantine_reason = '') * 100.0 >= 80.0 * count(*) AS passed
+  FROM annotated GROUP BY export_id),
+ranked AS (
+  SELECT *, passed AND quarantine_reason = '' AS loaded, {_EXPORT_DAY} AS day,
+    row_number() OVER (PARTITION BY OrderID ORDER BY {_EXPORT_DAY} DESC, export_id DESC) AS n
+  FROM annotated JOIN files USING (export_id) WHERE OrderID IS NOT NULL),
+arrived AS (SELECT OrderID, arg_max(export_id, (day, export_id)) AS last_loaded_export FROM ranked WHERE loaded GROUP BY OrderID)
+SELECT OrderID, export_id, line_no, CASE WHEN quarantine_reason = '' THEN 'file' ELSE 'row' END AS cause,
+  nullif(quarantine_reason, '') AS quarantine_reason, last_loaded_export
+FROM ranked LEFT JOIN arrived USING (OrderID) WHERE n = 1 AND NOT loaded
+"""

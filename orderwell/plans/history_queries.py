@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwell.operators import history, ledger, loads, models, snapshot, watermark
+from orderwell.operators import audit, history, ledger, loads, models, snapshot, watermark
 from orderwell.plans import params
 from orderwell.plans.batch_queries import clean_split
 from orderwell.sources.tables import HISTORY, LEDGER, SNAPSHOT, STORE, read_table
@@ -96,6 +96,11 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.status_transitions(read_table(spark, folder, SNAPSHOT))
 
 
+def run_row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's ledger entry, and its rows in current state and history."""
+    return audit.run_row_audit(*(read_table(spark, folder, name) for name in (LEDGER, STORE, HISTORY)))
+
+
 def status_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Orders standing in each status at the end of every day of the snapshot."""
     return snapshot.status_backlog_daily(read_table(spark, folder, SNAPSHOT))

@@ -132,6 +132,14 @@ SELECT s.OrderID,
        WHEN bool_or(s.Status IS DISTINCT FROM o.Status) THEN 'changed' ELSE 'unchanged' END AS change
 FROM source s LEFT JOIN opens o ON s.OrderID = o.OrderID GROUP BY s.OrderID"""
 
+RUN_ROW_AUDIT_SQL = """WITH s AS (SELECT run_id, count(*) AS n FROM order_store GROUP BY run_id),
+h AS (SELECT run_id, count(*) AS n FROM order_history GROUP BY run_id),
+once AS (SELECT run_id, count(*) AS n FROM (SELECT DISTINCT * FROM order_history) GROUP BY run_id),
+runs AS (SELECT run_id FROM s UNION SELECT run_id FROM h UNION SELECT run_id FROM pipeline_runs)
+SELECT run_id, success, row_count, coalesce(s.n, 0)::BIGINT AS store_rows, coalesce(h.n, 0)::BIGINT AS history_rows,
+  coalesce(h.n - once.n, 0)::BIGINT AS repeated_rows
+FROM runs LEFT JOIN pipeline_runs USING (run_id) LEFT JOIN s USING (run_id) LEFT JOIN h USING (run_id) LEFT JOIN once USING (run_id)"""
+
 STATUS_BACKLOG_DAILY_SQL = """WITH days AS (
   SELECT unnest(generate_series(min(valid_from)::DATE, max(valid_from)::DATE, INTERVAL 1 DAY))::DATE AS day FROM order_snapshot)
 SELECT day, Status, count(*)::BIGINT AS orders

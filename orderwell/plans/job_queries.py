@@ -7,9 +7,13 @@ job with the fixed run parameters, and returns what the job left behind.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwell.functions.exports import export_day
 from orderwell.operators import ledger, loads, models, quality
 from orderwell.operators.history import history_for_days as read_days
 from orderwell.plans import jobs, params
@@ -17,15 +21,15 @@ from orderwell.plans.backfill import backfill
 from orderwell.plans import loads as sinks
 from orderwell.plans.batch_queries import batch, feed
 from orderwell.plans.history_queries import tagged_clean
-from orderwell.plans.warehouse import Warehouse
+from orderwell.plans.warehouse import Warehouse, shared_root
 from orderwell.sources import csv
-from orderwell.sources.tables import FEED, HISTORY, LEDGER, STORE, read_table, table_path
+from orderwell.sources.tables import FEED, HISTORY, LEDGER, SNAPSHOT, STORE, read_table, table_path
 
 
 def open_warehouse(spark: SparkSession, folder: str, *tables: str) -> Warehouse:
     """A fresh warehouse with the named tables adopted from ``folder`` (read-only, no copy)."""
     wh = Warehouse.create(spark)
-    names = {STORE: jobs.STORE, HISTORY: jobs.HISTORY, LEDGER: jobs.LEDGER, FEED: FEED}
+    names = {STORE: jobs.STORE, HISTORY: jobs.HISTORY, LEDGER: jobs.LEDGER, SNAPSHOT: jobs.SNAPSHOT, FEED: FEED}
     for t in tables:
         wh.adopt(names[t], table_path(folder, t))
     return wh
@@ -195,3 +199,40 @@ def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     wh = open_warehouse(spark, folder, HISTORY)
     sinks.compact_history(wh, jobs.HISTORY)
     return wh.read(jobs.HISTORY)
+
+
+def run_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state after undoing the latest run in history."""
+    wh = open_warehouse(spark, folder, STORE, HISTORY)
+    latest = wh.read(jobs.HISTORY).agg(F.max(F.struct("loaded_at", "run_id"))).first()[0]
+    if latest is not None:
+        jobs.undo_run(jobs.Sinks(wh), latest.run_id)
+    return wh.read(jobs.STORE)
+
+
+def full_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome and size of every model, data test and snapshot of a full build."""
+    return jobs.full_build(open_warehouse(spark, folder, STORE, SNAPSHOT), params.SNAPSHOT_TIME)
+
+
+def lasting_warehouse_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes of the job's tables around each of its monthly runs on one lasting warehouse.
+
+    Each run opens the warehouse by name, as a process of its own would, and
+    loads a month of exports on top of what the run before left.
+    """
+    root, name = f"{shared_root(spark)}/lasting", f"orderwell_{uuid.uuid4().hex[:12]}"
+    first = Warehouse.open(spark, root, name)
+    tables = {STORE: jobs.STORE, HISTORY: jobs.HISTORY, LEDGER: jobs.LEDGER}
+    for given, table in tables.items():
+        first.adopt(table, table_path(folder, given))
+    rows = feed(spark, folder).withColumn("month", F.trunc(export_day("export_id"), "month"))
+    found = []
+    for number, (month,) in enumerate(rows.select("month").distinct().orderBy("month").collect()):
+        wh = Warehouse.open(spark, root, name)
+        before = {table: wh.read(table).count() for table in tables.values()}
+        run_id = str(uuid.uuid5(uuid.NAMESPACE_OID, f"{name}:{month}"))
+        at = params.FIRST_MONTHLY_RUN + dt.timedelta(days=number)
+        jobs.daily_gated_load(jobs.Sinks(wh), rows.where(F.col("month") == month).drop("month"), run_id, at, raise_errors=False)
+        found += [(month, given, before[table], wh.read(table).count()) for given, table in tables.items()]
+    return spark.createDataFrame(found, "month date, table_name string, rows_before bigint, rows_after bigint")

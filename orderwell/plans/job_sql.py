@@ -124,3 +124,14 @@ FEED_STREAM_INGEST_SQL = _backfill_sql(per_file=True)
 
 # Compaction changes files, never rows.
 HISTORY_COMPACTION_SQL = f"SELECT {HISTORY_COLUMNS} FROM order_history"
+
+_NEWEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in ("loaded_at", "run_id", *ORDER_COLUMNS.split(", ")))
+
+RUN_ROLLBACK_SQL = f"""WITH latest AS (SELECT run_id FROM order_history ORDER BY loaded_at DESC, run_id DESC LIMIT 1),
+others AS (SELECT {STORE_COLUMNS} FROM order_store WHERE run_id NOT IN (FROM latest)),
+earlier AS (
+  SELECT {STORE_COLUMNS}, row_number() OVER (PARTITION BY OrderID ORDER BY {_NEWEST_FIRST}) AS n
+  FROM order_history WHERE run_id NOT IN (FROM latest)
+    AND OrderID IN (SELECT OrderID FROM order_store WHERE run_id IN (FROM latest))
+    AND OrderID NOT IN (SELECT OrderID FROM others WHERE OrderID IS NOT NULL))
+SELECT {STORE_COLUMNS} FROM others UNION ALL SELECT {STORE_COLUMNS} FROM earlier WHERE n = 1"""

@@ -13,15 +13,17 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Callable
+from functools import reduce
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.operators import checks, dedup, loads, models, quality, rules, snapshot
+from orderwell.operators import audit, checks, dedup, loads, models, quality, rules, snapshot
 from orderwell.operators.schema import schema_gate
 from orderwell.operators.ledger import LEDGER_SCHEMA, RESULT_COLUMNS, new_records, run_record
 from orderwell.operators.profile import profile_columns
+from orderwell.plans import key_ranges
 from orderwell.plans import loads as sinks
 from orderwell.plans.warehouse import PART, Warehouse
 
@@ -127,33 +129,77 @@ def load_sinks(sinks_: Sinks, clean: DataFrame, run_id: str, at: dt.datetime, hi
         sinks.history_append(sinks_.wh, sinks_.history, tagged)
 
 
+def _build(wh: Warehouse, models_: dict[str, DataFrame], threads: int = MODEL_THREADS) -> None:
+    """Writes models, each replacing its table, ``threads`` Spark jobs at a time, so small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        pending = [pool.submit(wh.replace, name, df, comment=sinks.MODEL_COMMENT) for name, df in models_.items()]
+        for job in pending:
+            job.result()
+
+
+def _on_staged(staged: DataFrame) -> dict[str, DataFrame]:
+    """The models that are built on the staged one."""
+    return {
+        "active_status_counts": models.active_status_counts(staged),
+        "total_by_status": models.total_by_status(staged),
+        "order_tax": models.order_tax(staged),
+        "order_percentages": models.order_percentages(staged),
+    }
+
+
+def _sizes(wh: Warehouse, tables: Sequence[str]) -> DataFrame:
+    """``model`` and ``rows`` of each table, from one job."""
+    each = [wh.read(name).agg(F.count("*").alias("rows")).select(F.lit(name).alias("model"), "rows") for name in tables]
+    return reduce(DataFrame.unionByName, each)
+
+
 def model_refresh(wh: Warehouse, store: DataFrame, threads: int = MODEL_THREADS) -> DataFrame:
     """Rebuilds the six models from current state, each replacing its table, and returns their sizes.
 
-    The staged model is written first; the five models built on it are then
-    written concurrently, ``threads`` Spark jobs at a time, so small models
-    do not leave the cluster idle. The sizes come from one job over the six
-    new tables.
+    The staged model is written first, then the five others at the same time.
     """
-    staged = models.staged_orders(store)
-    wh.replace("staged_orders", staged, comment=sinks.MODEL_COMMENT)
-    built = wh.read("staged_orders")
-    derived: dict[str, DataFrame] = {
-        "active_status_counts": models.active_status_counts(built),
-        "total_by_status": models.total_by_status(built),
-        "order_tax": models.order_tax(built),
-        "order_percentages": models.order_percentages(built),
-        "date_spine": models.date_spine(wh.spark),
-    }
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        pending = [pool.submit(wh.replace, name, df, comment=sinks.MODEL_COMMENT) for name, df in derived.items()]
-        for job in pending:
-            job.result()
-    sizes = None
-    for name in MODEL_TABLES:
-        one = wh.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
-        sizes = one if sizes is None else sizes.unionByName(one)
-    return sizes
+    wh.replace("staged_orders", models.staged_orders(store), comment=sinks.MODEL_COMMENT)
+    _build(wh, _on_staged(wh.read("staged_orders")) | {"date_spine": models.date_spine(wh.spark)}, threads)
+    return _sizes(wh, MODEL_TABLES)
+
+
+def full_build(wh: Warehouse, at: dt.datetime, store: str = STORE) -> DataFrame:
+    """Builds models, data tests and the status snapshot in the order in which they depend on each other.
+
+    If a test of the staged model fails, the models built on it are skipped and
+    keep their earlier tables. Returns ``node``, ``kind``, ``status`` and ``rows`` (a
+    test's failures, else the table's size) for each of the thirteen nodes.
+    """
+    wh.replace("staged_orders", models.staged_orders(wh.read(store)), comment=sinks.MODEL_COMMENT)
+    staged = wh.read("staged_orders")
+    tests = [(r.check, "test", "pass" if r.passed else "fail", r.failures) for r in checks.check_suite(staged).collect()]
+    dependent = _on_staged(staged)
+    skipped = list(dependent) if any(status == "fail" for _, _, status, _ in tests) else []
+    _build(wh, {name: df for name, df in dependent.items() if name not in skipped} | {"date_spine": models.date_spine(wh.spark)})
+    snapshot_refresh(wh, at, store=store)
+    built = [name for name in (*MODEL_TABLES, SNAPSHOT) if name not in skipped]
+    kinds = {SNAPSHOT: "snapshot"}
+    nodes = [(r.model, kinds.get(r.model, "model"), "success", r.rows) for r in _sizes(wh, built).collect()]
+    nodes += [(name, "model", "skipped", None) for name in skipped]
+    return wh.spark.createDataFrame([*nodes, *tests], "node string, kind string, status string, rows bigint")
+
+
+def undo_run(sinks_: Sinks, run_id: str, key: str = "OrderID") -> DataFrame:
+    """Takes a run out of both tables, and returns the keys of orders that are gone as they had no earlier row.
+
+    Current state changes only in the key ranges that hold rows of the run.
+    Undoing a run again changes nothing, so a stopped call is repeated whole.
+    """
+    wh = sinks_.wh
+    store, history = wh.read(sinks_.store), wh.read(sinks_.history)
+    loaded = store.where((F.col("run_id") == run_id) & F.col(key).isNotNull()).select(key).distinct()
+    ours = F.col("run_id") == run_id
+    if not store.where(ours).isEmpty():
+        key_ranges.rewrite(wh, sinks_.store, key, ours, lambda rows: audit.run_rollback(rows, history, run_id, key))
+    if not history.where(ours).isEmpty():
+        sinks.lay_out_history(wh, sinks_.history, audit.without_run(history, run_id))
+    # The version of current state that the run was in is still kept.
+    return loaded.join(wh.read(sinks_.store).select(key), key, "left_anti")
 
 
 def record_run(wh: Warehouse, ledger: str, record: DataFrame) -> None:

@@ -22,6 +22,11 @@ def staged_orders(spark: SparkSession, folder: str) -> DataFrame:
     return staged(spark, folder)
 
 
+def customer_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's orders, amounts, tax and last order date by status."""
+    return models.customer_dashboard(staged(spark, folder))
+
+
 def exclude_cancelled(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders whose status is neither NULL nor exactly Cancelled."""
     return models.exclude_cancelled(staged(spark, folder))

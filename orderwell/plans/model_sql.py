@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the model and check queries over current state."""
 
 from orderwell.functions.keys import NULL_FIELD
-from orderwell.functions.text import SIGNED_DECIMAL_PATTERN, UNSIGNED_PATTERN
+from orderwell.functions.text import SIGNED_DECIMAL_PATTERN, UNSIGNED_PATTERN, WHITE_SPACE
 
 
 def _unsigned(c: str) -> str:
@@ -44,6 +44,16 @@ SELECT OrderID, TotalAmount,
        THEN try_cast(UnitPrice AS DOUBLE) * try_cast(Quantity AS DOUBLE) * 10.0 / 100.0 END AS tax_amount
 FROM staged"""
 
+CUSTOMER_DASHBOARD_SQL = f"""WITH {STAGED_CTE}
+SELECT nullif(regexp_replace(regexp_replace(translate(Email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '\\A[{WHITE_SPACE}]+', ''), '[{WHITE_SPACE}]+\\z', ''), '') AS customer,
+  Status, count(*)::BIGINT AS orders, sum(TotalAmount) AS total_amount,
+  sum(CASE WHEN {_unsigned('UnitPrice')} AND {_unsigned('Quantity')}
+      THEN try_cast(UnitPrice AS DOUBLE) * try_cast(Quantity AS DOUBLE) * 10.0 / 100.0 END) AS tax_amount,
+  max(CASE WHEN regexp_matches(OrderDate, '\\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\z')
+      THEN try_strptime(OrderDate, '%Y-%m-%d')::DATE END) AS last_order_date
+FROM staged GROUP BY 1, 2"""
+
 ORDER_PERCENTAGES_SQL = f"""WITH {STAGED_CTE}
 SELECT OrderID,
   CASE WHEN {_unsigned('Discount')} AND TotalAmount IS NOT NULL AND TotalAmount <> 0

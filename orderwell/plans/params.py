@@ -36,5 +36,8 @@ INCREMENTAL_CUTOFF_DAY = dt.date(2025, 11, 30)
 # Runs of the keyless incremental model.
 INCREMENTAL_APPEND_RUNS = 3
 
+# Load time of the first of the monthly runs; each later one is a day after the one before.
+FIRST_MONTHLY_RUN = dt.datetime(2026, 7, 2, 6, 0, 0, tzinfo=UTC)
+
 # Day from which exports carry the Channel column.
 CHANNEL_FROM_DAY = dt.date(2026, 3, 1)

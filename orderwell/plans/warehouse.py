@@ -33,7 +33,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -296,6 +296,12 @@ class Warehouse:
         numbers = [part.number for part in parts]
         return self.spark.table(self.name(record["entry"])).where(F.col(PART).isin(numbers)).drop(PART)
 
+    def parts_with(self, table: str, condition: Column) -> list[Part]:
+        """The parts of a table that hold a row for which ``condition`` is true."""
+        entry = self._records(table, 1)[0]["entry"]
+        found = self.spark.table(self.name(entry)).where(condition).select(PART).distinct().collect()
+        return [part for part in self.parts(table) if part.number in {row[0] for row in found}]
+
     def replace_parts(self, table: str, df: DataFrame, labels: dict[int, str | None], kept: Sequence[Part] = ()) -> None:
         """Makes ``table`` consist of the ``kept`` parts and of new ones, written from ``df``.
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderwell.functions.text import WHITE_SPACE
 
+# Files whose first lines are read at the same time.
+HEADER_THREADS = 32
+
 # Marker written for NULL in bulk-load files.
 NULL_MARKER = "\\N"
 
@@ -18,30 +24,48 @@ NULL_MARKER = "\\N"
 _NEEDS_QUOTES = rf'[,"\r\n]|\A[{WHITE_SPACE}]|[{WHITE_SPACE}]\z|\A\z'
 
 
-def _text_options(reader, header: bool):
+# Column for the text of records with too few or too many fields, where asked for.
+MALFORMED = "malformed_record"
+
+_GLOB = re.compile(r"([][{}*?\\])")
+
+
+def _text_options(reader):
     return (
-        reader.option("header", str(header).lower())
-        .option("multiLine", "true")
+        reader.option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "FAILFAST")
     )
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under ``path``, grouped by their first line."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    first = lines.select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
-    groups: dict[str, list[str]] = {}
-    for row in first.groupBy("file").agg(F.min_by("value", "place").alias("header")).sort("file").collect():
-        groups.setdefault(row.header.removeprefix("\ufeff").strip(), []).append(unquote(row.file))
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in a file's first line; no more of the file is read than a buffer."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    stream = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(at)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    names = next(csv.reader([(line or "").removeprefix("\ufeff")]), [])
+    return tuple(name if name and name not in names[:i] else f"_c{i}" for i, name in enumerate(names))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path``, grouped by the columns that they name."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    files = sorted(row.path for row in listed.collect())
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        for file, names in zip(files, pool.map(lambda file: _header(spark, file), files)):
+            if names:
+                groups.setdefault(names, []).append(file)
     return groups
 
 
-def read_feed_csv(spark: SparkSession, path: str, arrival: bool = False) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, arrival: bool = False, malformed: bool = False) -> DataFrame:
     """Export CSV files with a header, every column as text and nothing trimmed or parsed.
 
     Every file under ``path`` is read, however deep (exports arrive as
@@ -50,13 +74,20 @@ def read_feed_csv(spark: SparkSession, path: str, arrival: bool = False) -> Data
     line breaks must be read whole, so each file is one task.
 
     Each file's own header names its columns: their order may differ, and a
-    column that a file lacks is NULL there. ``arrival`` adds ``export_id``, the
-    last two parts of the file's path, and ``line_no``, which rises within a file.
+    column that a file lacks is NULL there. A record that ends early has NULL in
+    the fields it lacks, fields beyond the header are left out, and empty lines are
+    no records; ``malformed`` adds a column with the text of such short and long
+    records. ``arrival`` adds ``export_id``, the last two parts of the file's path,
+    and ``line_no``, which rises within a file.
     """
     found = None
-    for files in _files_by_header(spark, path).values():
-        df = _text_options(spark.read, header=True).option("inferSchema", "false").csv(files)
-        columns = [F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns]
+    for names, files in _files_by_header(spark, path).items():
+        schema = StructType([StructField(name, StringType()) for name in (*names, MALFORMED)])
+        reader = _text_options(spark.read).option("header", "true").option("columnNameOfCorruptRecord", MALFORMED)
+        df = reader.schema(schema).csv([_GLOB.sub(r"\\\1", file) for file in files])
+        columns = [F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in names]
+        if malformed:
+            columns.append(F.col(MALFORMED))
         if arrival:
             # The path is given with escapes, in which a plus sign stands for itself.
             parts = F.split(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "/")
@@ -89,4 +120,4 @@ def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     """Reads bulk-load records back: every column as text, ``\\N`` as NULL, empty text kept."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     # Records end with a line feed; left to guess, the reader takes a carriage return inside the first one.
-    return _text_options(spark.read, header=False).option("lineSep", "\n").schema(schema).option("nullValue", NULL_MARKER).csv(path)
+    return _text_options(spark.read).option("mode", "FAILFAST").option("lineSep", "\n").schema(schema).option("nullValue", NULL_MARKER).csv(path)

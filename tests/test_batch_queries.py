@@ -31,6 +31,7 @@ CASES = [
     (q.raw_status_counts, sql.RAW_STATUS_COUNTS_SQL),
     (q.schema_gate_query, sql.SCHEMA_GATE_SQL),
     (q.rule_failures_by_export, sql.RULE_FAILURES_BY_EXPORT_SQL),
+    (q.unloaded_orders, sql.UNLOADED_ORDERS_SQL),
     (q.storefront_quality_drift, sql.STOREFRONT_QUALITY_DRIFT_SQL),
 ]
 

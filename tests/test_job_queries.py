@@ -31,6 +31,7 @@ CASES = [
     (j.dual_upsert_load, js.DUAL_UPSERT_LOAD_SQL),
     (j.legacy_script_load, bs.DEDUP_BY_KEY_SQL),
     (j.export_backfill, js.EXPORT_BACKFILL_SQL),
+    (j.run_rollback, js.RUN_ROLLBACK_SQL),
     (j.history_compaction, js.HISTORY_COMPACTION_SQL),
 ]
 

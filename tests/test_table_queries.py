@@ -39,6 +39,8 @@ CASES = [
     (h.snapshot_as_of, hs.SNAPSHOT_AS_OF_SQL),
     (h.time_in_status, hs.TIME_IN_STATUS_SQL),
     (h.status_transitions, hs.STATUS_TRANSITIONS_SQL),
+    (m.customer_dashboard, ms.CUSTOMER_DASHBOARD_SQL),
+    (h.run_row_audit, hs.RUN_ROW_AUDIT_SQL),
     (h.status_backlog_daily, hs.STATUS_BACKLOG_DAILY_SQL),
     (h.snapshot_changes, hs.SNAPSHOT_CHANGES_SQL),
     (h.run_health_daily, hs.RUN_HEALTH_DAILY_SQL),
