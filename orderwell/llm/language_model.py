@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwell.llm.lineage import stored
+from orderwell.llm.lineage import held, stored
 from orderwell.llm.text import slices, split_words
 
 FREQUENT = 200_000
@@ -223,8 +223,9 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", doc_
             yield batch.append_column("id", pa.array(word_ids(batch.column(0), frequent)))
 
     words = counts.mapInArrow(identify, "word string, n long, id long").withColumn("root", F.log10((F.col("n") + 1) / unseen))
-    arcs, states = arcs_and_states(stored(pair_counts(learn_from, frequent, text)), words)
-    arcs = stored(arcs)
+    with held(pair_counts(learn_from, frequent, text)) as pairs:
+        arcs, states = arcs_and_states(pairs, words)
+        arcs = stored(arcs)
     sent_arcs = most_frequent(arcs, ARCS).sort_by("pair")
     least = pc.min(sent_arcs["n"]).as_py()
     other_arcs = arcs if least is None else arcs.where(F.col("n") < least)

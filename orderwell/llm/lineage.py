@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which the driver and all executors can reach.
@@ -31,18 +33,29 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _write(df: DataFrame) -> str:
+    """Writes ``df`` to a new folder, and lets Spark remove the write's shuffle files, which nothing reads again."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return path
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Like ``cut``, as a compressed Parquet table: smaller than a checkpoint, for large tables of plain columns."""
-    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path = _write(df)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def held(df: DataFrame) -> Iterator[DataFrame]:
     """Like ``stored``, for as long as the block runs; the table's files are then removed."""
-    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path = _write(df)
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
