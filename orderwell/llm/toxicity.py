@@ -28,26 +28,37 @@ from orderwell.llm.text import as_list, by_slices, split_words
 
 TRAIN_PER_CLASS = 1500
 TRAIN_CHARS = 40_000
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 8
+# How often training goes on with the windows that the network then finds worst.
+ROUNDS = 6
+WEIGHT_DECAY = 0.01
 HIDDEN = 6
 GRAMS = (4, 6)  # bytes, counting one space on either side of the word
 BUCKETS = 1 << 20
 INPUTS = 6
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_CLASS) -> DataFrame:
-    """Up to ``per_class`` texts of either label, picked by a hash of ``doc_id``.
+def training_sample(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_CLASS) -> tuple[DataFrame, float]:
+    """Up to ``per_class`` texts of either label, picked by a hash of ``doc_id``, and the share of toxic ones among all.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a NULL in either are
-    ignored, and a document labelled both ways counts as toxic.
+    ignored, as are those without a text in ``docs``, and a document labelled
+    both ways counts as toxic.
     """
+    texts = docs.select("doc_id", "text").where(F.length("text").between(1, TRAIN_CHARS))
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(texts.select("doc_id"), "doc_id", "left_semi")
+    sizes = {r.toxic: r["count"] for r in known.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    place, most = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), 1 << 30
     picked = [
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        # Only about twice as many rows as are needed are put in order.
+        known.where((F.col("toxic") == label) & (place <= int(most * min(1.0, (2 * per_class + 50) / sizes.get(label, 1)))))
+        .orderBy(place, "doc_id")
+        .limit(per_class)
         for label in (0, 1)
     ]
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, TRAIN_CHARS))
-    return texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("doc_id", "text", "toxic")
+    chosen = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("doc_id", "text", "toxic")
+    return chosen, sizes.get(1, 0) / max(1, sum(sizes.values()))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -107,13 +118,13 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int)
     ).astype(np.float32)
 
 
-def _windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _windows(offsets: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
     """First word of each window, and the text it is from. The last window of a text may run past its end."""
     sizes = np.diff(offsets)
-    counts = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - WINDOW) // STRIDE)), 0)
+    counts = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - WINDOW) // stride)), 0)
     text = np.repeat(np.arange(len(sizes)), counts)
     nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return offsets[text] + nth * STRIDE, text
+    return offsets[text] + nth * stride, text
 
 
 @dataclass
@@ -200,42 +211,47 @@ def _gradients(w: dict[str, np.ndarray], table: np.ndarray, grid: np.ndarray, ta
     return g
 
 
-def train(texts: list[str], toxic: list[int], steps: int = 200, batch: int = 256, seed: int = 7) -> ToxicityModel:
-    """Fit the log-odds, then the network on the most suspicious window of each text.
+def _worst_windows(w: dict[str, np.ndarray], table: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, whose rows in ``table`` begin at ``offsets``, the rows of the window with the highest probability."""
+    starts, owner = _windows(offsets, WINDOW)
+    cells = starts[:, None] + np.arange(WINDOW)
+    cells = np.where(cells < offsets[owner + 1, None], cells, len(table) - 1)
+    level = np.concatenate([_forward(w, table, part)[0] for part in np.array_split(cells, 1 + len(cells) // 2048)])
+    order = np.lexsort((-level, owner))
+    return cells[order[np.flatnonzero(np.diff(owner[order], prepend=-1))]]
+
+
+def train(texts: list[str], toxic: list[int], toxic_share: float | None = None, steps: int = 80, batch: int = 256, seed: int = 7) -> ToxicityModel:
+    """Fit the log-odds, then the network on the worst window of each text.
 
     A training text's own occurrence is left out of the log-odds it is shown
     with, so the network learns how far to trust them on unseen texts. Half of
-    all words are shown without odds of their own, as new words are.
+    all words are shown without odds of their own, as new words are. The first
+    windows are those with the most suspicious letters; each further round takes
+    those that the network itself finds worst, as a text is later judged by them.
+
+    Either label has half of each batch, so at the end the network's log-odds
+    move to ``toxic_share``, the share of toxic texts (by default that in ``toxic``).
     """
-    label = np.asarray(toxic, np.int64)
+    split = [split_words(pc.utf8_lower(pa.array([text])))[0] for text in texts]
+    label = np.array([kind for words, kind in zip(split, toxic, strict=True) if len(words)], np.int64)
+    split = [words for words in split if len(words)]
     if len(np.unique(label)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32))
     random = np.random.default_rng(seed)
     seen = np.zeros((2, BUCKETS), np.float32)
-    split = [split_words(pc.utf8_lower(pa.array([text]))) for text in texts]
-    for (words, _), kind in zip(split, label, strict=True):
-        if len(words):
-            seen[kind, np.unique(_letter_groups(words.unique())[0])] += 1
+    for words, kind in zip(split, label, strict=True):
+        seen[kind, np.unique(_letter_groups(words.unique())[0])] += 1
     totals = np.bincount(label, minlength=2)
     odds = _log_odds(seen[1], seen[0], totals[1], totals[0])
     without = [
         _log_odds(seen[1], np.maximum(seen[0] - 1, 0), totals[1], totals[0]),
         _log_odds(np.maximum(seen[1] - 1, 0), seen[0], totals[1], totals[0]),
     ]
-    shown, targets = [], []
-    for (words, offsets), kind in zip(split, label, strict=True):
-        if len(words):
-            rows = _inputs(words, without[kind])
-            starts, _ = _windows(offsets)
-            peak = [rows[s : s + WINDOW, 0].max() for s in starts]
-            rows = rows[starts[int(np.argmax(peak))] :][:WINDOW]
-            rows[random.random(len(rows)) < 0.5, 3] = 0
-            shown.append(np.vstack([rows, np.zeros((WINDOW - len(rows), INPUTS), np.float32)]))
-            targets.append(kind)
-    table = np.vstack([*shown, np.zeros((1, INPUTS), np.float32)])
-    grid = np.arange(len(shown) * WINDOW).reshape(-1, WINDOW)
-    grid = np.where(table[grid, INPUTS - 1] > 0, grid, len(table) - 1)
-    target = np.asarray(targets)
+    coded = [words.dictionary_encode() for words in split]
+    inputs = [_inputs(c.dictionary, without[kind])[c.indices.to_numpy()] for c, kind in zip(coded, label)]
+    table = np.vstack([*inputs, np.zeros((1, INPUTS), np.float32)])
+    offsets = np.concatenate(([0], np.cumsum([len(words) for words in split])))
     w = {
         "inputs": random.normal(0, 0.3, (2, INPUTS, 3 * HIDDEN)),
         "bias": np.zeros((2, 3 * HIDDEN)),
@@ -245,26 +261,35 @@ def train(texts: list[str], toxic: list[int], steps: int = 200, batch: int = 256
         "level": np.zeros(1),
     }
     w = {k: v.astype(np.float32) for k, v in w.items()}
-    by_label = [np.flatnonzero(target == k) for k in (0, 1)]
-    if not all(map(len, by_label)):
-        return ToxicityModel(np.zeros(BUCKETS, np.float32))
+    by_label = [np.flatnonzero(label == k) for k in (0, 1)]
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    for step in range(1, steps + 1):
+    peaks = [start + int(np.argmax(table[start:end, 0])) for start, end in zip(offsets, offsets[1:])]
+    cells = np.maximum(np.array(peaks) - WINDOW // 2, offsets[:-1])[:, None] + np.arange(WINDOW)
+    shown = [np.where(cells < offsets[1:, None], cells, len(table) - 1)]
+    for step in range(1, ROUNDS * steps + 1):
+        if step > 1 and step % steps == 1:
+            shown.append(_worst_windows(w, table, offsets))
         rows = np.concatenate([random.choice(at, batch // 2) for at in by_label])
-        local = table[np.minimum(grid[rows], len(table) - 1)].reshape(-1, INPUTS)
-        local = np.vstack([local, table[-1:]])
-        cells = np.where(grid[rows] < len(table) - 1, np.arange(rows.size * WINDOW).reshape(-1, WINDOW), len(local) - 1)
-        for k, g in _gradients(w, local, cells, target[rows]).items():
+        # Clean texts are shown with all windows found so far, toxic ones with the last, as one window makes them so.
+        turn = np.where(label[rows] == 1, len(shown) - 1, random.integers(0, len(shown), batch))
+        grid = np.stack([shown[t][row] for t, row in zip(turn, rows)])
+        local = np.vstack([table[grid].reshape(-1, INPUTS), table[-1:]])
+        local[:-1, 3] *= random.random(len(local) - 1) < 0.5
+        cells = np.where(grid < len(table) - 1, np.arange(grid.size).reshape(-1, WINDOW), len(local) - 1)
+        for k, g in _gradients(w, local, cells, label[rows]).items():
             first[k] = 0.9 * first[k] + 0.1 * g
             second[k] = 0.99 * second[k] + 0.01 * g * g
-            w[k] -= 0.02 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
+            w[k] -= 0.02 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6) + WEIGHT_DECAY * w[k]
+    share = np.clip(totals[1] / totals.sum() if toxic_share is None else toxic_share, 1e-6, 1 - 1e-6)
+    w["level"] += np.float32(np.log(share / (1 - share)))
     return ToxicityModel(odds, w)
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_CLASS) -> ToxicityModel:
     """Train on a bounded sample of the labelled documents."""
-    rows = sorted(training_sample(docs, labels, per_class).collect(), key=lambda r: (r.doc_id, r.text))
-    return train([r.text for r in rows], [r.toxic for r in rows])
+    sample, share = training_sample(docs, labels, per_class)
+    rows = sorted(sample.collect(), key=lambda r: (r.doc_id, r.text))
+    return train([r.text for r in rows], [r.toxic for r in rows], share)
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:

@@ -31,6 +31,16 @@ def test_toxicity_of_unseen_texts_and_new_forms(spark):
     assert [round(s.s) for s in sorted(scores)] == [0, 1, 1, 0, 0]
 
 
+def test_a_toxic_passage_scores_alike_wherever_it_begins():
+    r = random.Random(9)
+    texts = [(insulting if i % 4 == 0 else sentence)(r, r.randrange(30, 200)) for i in range(200)]
+    model = toxicity.train(texts, [int(i % 4 == 0) for i in range(200)])
+    words, passage = sentence(r, 300).split(), "grobixen " + sentence(r, 30) + " grobixul"
+    moved = [" ".join([*words[:at], passage, *words[at:]]) for at in range(100, 124)]
+    scores = model.score(pa.array(moved))
+    assert scores.min() > 0.9 and np.ptp(scores) < 0.1
+
+
 def test_nothing_to_learn_scores_zero(spark):
     docs = spark.createDataFrame(rows(odd_texts()), SCHEMA)
     model = toxicity.fit(docs, spark.createDataFrame([(0, 1)], "doc_id long, toxic int"))
