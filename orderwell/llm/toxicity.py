@@ -216,7 +216,11 @@ def _worst_windows(w: dict[str, np.ndarray], table: np.ndarray, offsets: np.ndar
     starts, owner = _windows(offsets, WINDOW)
     cells = starts[:, None] + np.arange(WINDOW)
     cells = np.where(cells < offsets[owner + 1, None], cells, len(table) - 1)
-    level = np.concatenate([_forward(w, table, part)[0] for part in np.array_split(cells, 1 + len(cells) // 2048)])
+    level = []
+    for part in np.array_split(cells, 1 + len(cells) // 2048):
+        own = np.vstack([table[part[0, 0] : part[-1, 0] + WINDOW], table[-1:]])
+        level.append(_forward(w, own, np.where(part < len(table) - 1, part - part[0, 0], len(own) - 1))[0])
+    level = np.concatenate(level)
     order = np.lexsort((-level, owner))
     return cells[order[np.flatnonzero(np.diff(owner[order], prepend=-1))]]
 
@@ -248,10 +252,11 @@ def train(texts: list[str], toxic: list[int], toxic_share: float | None = None,
         _log_odds(seen[1], np.maximum(seen[0] - 1, 0), totals[1], totals[0]),
         _log_odds(np.maximum(seen[1] - 1, 0), seen[0], totals[1], totals[0]),
     ]
-    coded = [words.dictionary_encode() for words in split]
-    inputs = [_inputs(c.dictionary, without[kind])[c.indices.to_numpy()] for c, kind in zip(coded, label)]
-    table = np.vstack([*inputs, np.zeros((1, INPUTS), np.float32)])
     offsets = np.concatenate(([0], np.cumsum([len(words) for words in split])))
+    table = np.zeros((offsets[-1] + 1, INPUTS), np.float32)
+    for start, words, kind in zip(offsets, split, label):
+        coded = words.dictionary_encode()
+        table[start : start + len(words)] = _inputs(coded.dictionary, without[kind])[coded.indices.to_numpy()]
     w = {
         "inputs": random.normal(0, 0.3, (2, INPUTS, 3 * HIDDEN)),
         "bias": np.zeros((2, 3 * HIDDEN)),
