@@ -1,24 +1,27 @@
 """Scoring texts with a word-pair language model, run as a backoff automaton.
 
 Each word is a state; a text's beginning is the state of the end mark. A state
-has an arc, with its smoothed log-probability, for every word that ever followed
-it, and a failure arc to the root, which knows all words. A text is read once
-from left to right: each word adds the weight of its arc, or of the failure arc
-and the root's arc, and leads to its own state.
-
-The automaton is a pair of tables that grow with the texts learned from: all
-words and all arcs. Their most frequent part, whose size is fixed (``FREQUENT``,
-``ARCS``), is sent to every executor and settles most tokens while a text is
-read. The words and arcs beyond it are looked up by joins, so what is sent
-changes how fast a text is scored, never its score. A bitmap of fixed size tells
-which pairs may have an arc to look up.
+has an arc for every word that ever followed it, and a failure arc to the root,
+which knows all words. A text is read once from left to right: each word adds
+the weight of its arc, or of the failure arc and the root's arc, and leads to
+its own state.
+
+The automaton grows with the texts learned from. The words used most
+(``FREQUENT``, a fixed number) and the arcs between the very first of them
+(``HEAD``) are sent to every executor. All other steps of all texts are dealt out by their two words
+and meet there the number of times that the same step was learned. None of these
+has more than one in ``HEAD`` of all steps, as its rarer word has no more; so no
+task grows with a common pair. What is sent changes how fast a text is scored,
+never its score.
 
 The root gives a word seen ``c`` times the probability ``(c + 1) / (N + V + 1)``,
 with ``N`` tokens and ``V`` distinct ones. An arc of a pair seen ``n`` times adds
 ``(n - DISCOUNT) / c`` to what the failure arc leaves of that.
 
 Words are runs of characters other than spaces and U+0009 to U+000D, with A to Z
-in lower case; each text has one more token, its end. NULL counts as empty.
+in lower case; each text has one more token, its end. NULL counts as empty. Rows
+that repeat identifier and text each get their score. Rare words are told apart
+by 63 bits of a hash.
 """
 
 from __future__ import annotations
@@ -30,21 +33,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwell.llm.lineage import held, stored
 from orderwell.llm.text import slices, split_words
 
 FREQUENT = 200_000
-ARCS = 1_000_000
+HEAD = 1_000
 DISCOUNT = 0.75
-LEAST_LEFT = 1e-9
-FILTER_BITS = 27
-BITMAP_BITS = 15
 END = ""
 # More text at once than elsewhere: the fewer parts are counted, the fewer rows are shuffled.
 COUNTED_BYTES = 16 << 20
+TOKENS_AT_ONCE = 2_000_000
 
 
 def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -77,100 +78,136 @@ def word_ids(words: pa.Array, frequent: pa.Array) -> np.ndarray:
     return ids
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One number for each pair of word ids: the first, rotated by 23 bits, and the second."""
-    turned = first.view(np.uint64)
-    return ((turned << np.uint64(23)) | (turned >> np.uint64(41))).view(np.int64) ^ second
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The rows of the highest ``n``, at most ``limit`` of them; rows of equal ``n`` are all in or all out."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).toArrow().sort_by([("n", "descending")])
+    reach = np.cumsum(sizes["rows"].to_numpy())
+    fits = int(np.searchsorted(reach, limit, side="right"))
+    if not fits:
+        return counts.limit(0).toArrow()
+    return counts.where(F.col("n") >= sizes["n"][fits - 1].as_py()).toArrow()
+
 
+def encoded_texts(docs: DataFrame, frequent: pa.Array) -> DataFrame:
+    """``docs`` with the word ids of each ``text`` in its place, as ``tokens``."""
 
-def pair_key() -> Column:
-    """``pair_keys`` of the columns ``first`` and ``second``."""
-    turned = F.shiftleft("first", 23).bitwiseOR(F.shiftrightunsigned("first", 41))
-    return turned.bitwiseXOR(F.col("second"))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in slices(batch.column("text")):
+                read, bounds = tokens(part)
+                ids = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(word_ids(read, frequent)))
+                others = batch.slice(done, len(part)).drop_columns(["text"])
+                done += len(part)
+                yield others.append_column("tokens", ids)
 
+    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
+    return docs.mapInArrow(encode, ", ".join([*kinds, "tokens array<long>"]))
 
-def filter_places(keys: np.ndarray) -> np.ndarray:
-    """The bit of each pair in the bitmap of arcs."""
-    bits = keys.view(np.uint64)
-    return ((bits ^ (bits >> np.uint64(18)) ^ (bits >> np.uint64(41))) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
 
+def steps(batch: pa.RecordBatch, most: int = TOKENS_AT_ONCE) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of a batch of encoded texts: their rows, the state before each token, the token, and where each text starts."""
+    offsets = batch.column("tokens").offsets.to_numpy()
+    start = 0
+    while start < len(batch):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, side="right")) - 1)
+        part = batch.slice(start, stop - start)
+        word = part.column("tokens").flatten().to_numpy()
+        # The state before a text's first token is that of an end, and every text ends with one.
+        yield part, np.concatenate((word[-1:], word[:-1])), word, offsets[start : stop + 1] - offsets[start]
+        start = stop
 
-def filter_place() -> Column:
-    """``filter_places`` of the column ``pair``."""
-    folded = F.col("pair").bitwiseXOR(F.shiftrightunsigned("pair", 18)).bitwiseXOR(F.shiftrightunsigned("pair", 41))
-    return folded.bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
 
+def followers(texts: DataFrame) -> DataFrame:
+    """``first``, ``second``, ``followers`` and ``n``: how many different words follow a state, and how often.
 
-def pair_counts(docs: DataFrame, frequent: pa.Array, text: str = "text") -> DataFrame:
-    """``first``, ``second`` and ``n``: how often one word, by its id, is followed by another."""
+    The pairs of the ``HEAD`` most frequent words have a row each; in a state's row for all others, ``second`` is NULL.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0), COUNTED_BYTES):
-                second = word_ids(tokens(part)[0], frequent)
-                first = np.concatenate((second[-1:], second[:-1]))  # both the first and the last are next to an end
-                _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+            for _, first, second, _ in steps(batch):
+                order = np.lexsort((second, first))
+                first, second = first[order], second[order]
+                at = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
+                n = np.diff(np.append(at, len(first)))
                 for some in np.array_split(np.arange(len(at)), 1 + len(at) // 100_000):
                     columns = [pa.array(x) for x in (first[at[some]], second[at[some]], n[some])]
                     yield pa.RecordBatch.from_arrays(columns, ["first", "second", "n"])
 
-    counted = docs.select(text).mapInArrow(count, "first long, second long, n long")
+    counted = texts.select("tokens").mapInArrow(count, "first long, second long, n long")
     # Each part is counted already, so counts are only added up behind the shuffle.
-    return counted.repartition("first", "second").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    pairs = counted.repartition("first", "second").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    both = F.col("first").between(0, HEAD - 1) & F.col("second").between(0, HEAD - 1)
+    return pairs.groupBy("first", F.when(both, F.col("second")).alias("second")).agg(F.count("*").alias("followers"), F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """The rows of the highest ``n``, at most ``limit`` of them; rows of equal ``n`` are all in or all out."""
-    sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).toArrow().sort_by([("n", "descending")])
-    reach = np.cumsum(sizes["rows"].to_numpy())
-    fits = int(np.searchsorted(reach, limit, side="right"))
-    if not fits:
-        return counts.limit(0).toArrow()
-    return counts.where(F.col("n") >= sizes["n"][fits - 1].as_py()).toArrow()
+def arc_gain(n: Column | np.ndarray, followers: Column | np.ndarray, chance: Column | np.ndarray) -> Column | np.ndarray:
+    """How many times likelier an arc makes a word than the failure arc and the root do."""
+    return 1 + (n - DISCOUNT) / (followers * DISCOUNT * chance)
 
 
 @dataclass
 class Automaton:
-    """Its frequent part: words with their root and failure weights, arcs sorted by pair, and the bitmap of other arcs."""
+    """Its frequent part: root and failure weights by word, and the gains of the arcs between the first words."""
 
-    words: pa.Array
     root: np.ndarray
     failure: np.ndarray
-    arcs: np.ndarray
     gains: np.ndarray
-    others: np.ndarray
 
-    def read(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Per text: tokens, known frequent ones, both scores so far, and the words and pairs to look up."""
-        read, bounds = tokens(texts)
-        word = word_ids(read, self.words)
+    def read(self, state: np.ndarray, word: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """Per text: tokens, known frequent ones, both scores so far, and the rare words to look up."""
         rare = word < 0
-        # The state before each token is that of the one before it; a text starts after an end.
-        state = np.concatenate((word[-1:], word[:-1]))
-        pair = pair_keys(state, word)
         # The last weight of either list is 0, for words looked up later.
         root, failure = self.root[np.where(rare, -1, word)], self.failure[np.where(state < 0, -1, state)]
-        at = np.searchsorted(self.arcs, pair)
-        direct = self.arcs[np.minimum(at, len(self.arcs) - 1)] == pair if len(self.arcs) else np.zeros(len(pair), bool)
         gained = root + failure
-        gained[direct] += self.gains[at[direct]]
-        place = filter_places(pair)
-        unsettled = ~direct & ((self.others[place >> 3] >> (place & 7).astype(np.uint8)) & 1).astype(bool)
-        starts = bounds[:-1]
-
-        def listed(chosen: np.ndarray, values: pa.Array) -> pa.Array:
-            ends = np.concatenate(([0], np.cumsum(chosen)))[bounds].astype(np.int32)
-            return pa.ListArray.from_arrays(ends, values.filter(pa.array(chosen)))
-
+        sent = self.sent(state, word)
+        gained[sent] += self.gains[state[sent], word[sent]]
+        ends = np.concatenate(([0], np.cumsum(rare)))[bounds].astype(np.int32)
         return {
-            "n_tokens": np.diff(bounds),
-            "n_known": np.add.reduceat((~rare).astype(np.int64), starts),
-            "base_score": np.add.reduceat(root, starts),
-            "score": np.add.reduceat(gained, starts),
-            "words": listed(rare, read),
-            "pairs": listed(unsettled, pa.array(pair)),
+            "n_tokens": np.diff(bounds).astype(np.int64),
+            "n_known": np.add.reduceat((~rare).astype(np.int64), bounds[:-1]),
+            "base_score": np.add.reduceat(root, bounds[:-1]),
+            "score": np.add.reduceat(gained, bounds[:-1]),
+            "words": pa.ListArray.from_arrays(ends, pa.array(word[rare])),
         }
 
+    def sent(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Which steps are settled by the arcs at hand."""
+        return (state >= 0) & (state < len(self.gains)) & (word >= 0) & (word < len(self.gains))
+
+
+def frequent_part(states: DataFrame, followed: DataFrame) -> Automaton:
+    """The automaton's part that is sent to the executors; its size is fixed."""
+    weights = states.where("id >= 0").select("id", "chance", "followers", "failure").toArrow().sort_by("id")
+    chance, following = weights["chance"].to_numpy(), weights["followers"].to_numpy()
+    arcs = followed.where("second is not null").select("first", "second", "n").toArrow()
+    first, second = arcs["first"].to_numpy(), arcs["second"].to_numpy()
+    gains = np.zeros((min(HEAD, len(chance)),) * 2)
+    gains[first, second] = np.log10(arc_gain(arcs["n"].to_numpy(), following[first], chance[second]))
+    return Automaton(np.append(np.log10(chance), 0.0), np.append(weights["failure"].to_numpy(), 0.0), gains)
+
+
+def learned_steps(texts: DataFrame, head: int, rare: bool) -> DataFrame:
+    """``row``, ``first``, ``second`` and ``n`` for each step of each text that was learned ``n`` times.
+
+    Either the steps between frequent words, other than those between the first ``head``, or those from or to a rare word.
+    """
+
+    def list_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, first, second, bounds in steps(batch):
+                least = np.minimum(first, second)
+                chosen = np.flatnonzero(least < 0 if rare else (least >= 0) & (np.maximum(first, second) >= head))
+                text = np.searchsorted(bounds, chosen, side="right") - 1
+                for some in np.array_split(np.arange(len(chosen)), 1 + len(chosen) // 100_000):
+                    own = part.select(["row", "learned"]).take(pa.array(text[some]))
+                    yield own.append_column("first", pa.array(first[chosen[some]])).append_column("second", pa.array(second[chosen[some]]))
+
+    listed = texts.select("row", "learned", "tokens").mapInArrow(list_steps, "row long, learned int, first long, second long")
+    alike = Window.partitionBy("first", "second")
+    return listed.withColumn("n", F.sum("learned").over(alike)).where("n > 0").drop("learned")
+
 
 def join_states(pairs: DataFrame, column: str, states: DataFrame) -> DataFrame:
     """``pairs`` with the columns of the state whose id is in ``column``; the frequent ones, a fixed number, are sent."""
@@ -179,95 +216,64 @@ def join_states(pairs: DataFrame, column: str, states: DataFrame) -> DataFrame:
     return often.unionByName(pairs.where(F.col(column) < 0).join(states.where(F.col(column) < 0), column))
 
 
-def arcs_and_states(pairs: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Arcs (``pair``, ``n``, ``gain``) and states (``word``, ``id``, ``n``, ``root``, ``failure``).
-
-    A token's log-probability is the failure weight of the state before it, its
-    root weight and, if the pair has an arc, that arc's gain.
-    """
-    held = pairs.groupBy(F.col("first").alias("id")).agg(F.sum(F.col("n") - DISCOUNT).alias("held"))
-    left = F.greatest(1 - F.coalesce("held", F.lit(0.0)) / F.col("n"), F.lit(LEAST_LEFT))
-    states = stored(words.join(held, "id", "left").select("word", "id", "n", "root", F.log10(left).alias("failure")))
-    both = join_states(pairs, "first", states.select("id", F.col("n").alias("seen"), "failure"))
-    both = join_states(both, "second", states.select("id", "root"))
-    share = (F.col("n") - DISCOUNT) / F.col("seen")
-    gain = F.log10(1 + share / F.pow(F.lit(10.0), F.col("failure") + F.col("root")))
-    return both.select(pair_key().alias("pair"), "n", gain.alias("gain")), states
-
-
-def bitmap(arcs: DataFrame) -> np.ndarray:
-    """The bits of all arcs' pairs, as bytes; its size is fixed."""
-    place = filter_place()
-    part = F.shiftright(place, BITMAP_BITS).alias("part")
-    bits = F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << BITMAP_BITS) - 1)))
-    found = np.zeros((1 << (FILTER_BITS - BITMAP_BITS), 1 << (BITMAP_BITS - 3)), np.uint8)
-    for row in arcs.groupBy(part).agg(bits.alias("bits")).toLocalIterator():
-        found[row.part] = np.frombuffer(row.bits, np.uint8)
-    return found.ravel()
-
-
-def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
-    Scores are log10 probabilities of the whole text: ``base_score`` with the
-    root alone, ``score`` with the automaton. ``n_known`` tokens occur in the
-    texts that were learned from, ``train_tokens`` of them in all.
+    The model learns from the rows where ``learn`` holds. Scores are log10
+    probabilities of the whole text: ``base_score`` with the root alone,
+    ``score`` with the automaton. ``n_known`` tokens occur in the texts that
+    were learned from, ``train_tokens`` of them in all.
     """
-    counts = stored(word_counts(learn_from, text))
+    learned = F.coalesce(learn, F.lit(False)).cast("int").alias("learned")
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), learned)
+    counts = stored(word_counts(docs.where("learned = 1")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    unseen = F.lit(float(total + distinct + 1))
+    unseen = float(total + distinct + 1)
     frequent = most_frequent(counts, FREQUENT).sort_by([("n", "descending"), ("word", "ascending")])["word"].combine_chunks()
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("id", pa.array(word_ids(batch.column(0), frequent)))
-
-    words = counts.mapInArrow(identify, "word string, n long, id long").withColumn("root", F.log10((F.col("n") + 1) / unseen))
-    with held(pair_counts(learn_from, frequent, text)) as pairs:
-        arcs, states = arcs_and_states(pairs, words)
-        arcs = stored(arcs)
-    sent_arcs = most_frequent(arcs, ARCS).sort_by("pair")
-    least = pc.min(sent_arcs["n"]).as_py()
-    other_arcs = arcs if least is None else arcs.where(F.col("n") < least)
-    weights = states.where("id >= 0").select("id", "root", "failure").toArrow().sort_by("id")
-    automaton = Automaton(
-        frequent,
-        np.append(weights["root"].to_numpy(), 0.0),
-        np.append(weights["failure"].to_numpy(), 0.0),
-        sent_arcs["pair"].to_numpy(),
-        sent_arcs["gain"].to_numpy(),
-        bitmap(other_arcs),
-    )
-    sent = docs.sparkSession.sparkContext.broadcast(automaton)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for part in slices(batch.column(1)):
-                ids = batch.column(0).slice(done, len(part))
-                done += len(part)
-                yield pa.RecordBatch.from_pydict({"doc_id": ids, **sent.value.read(part)})
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-    plan = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, words array<string>, pairs array<long>"
-    found = stored(docs.select(doc_id, text).mapInArrow(read, plan).withColumn("row", F.monotonically_increasing_id()))
-    root = F.coalesce("root", F.log10(1 / unseen))
-    rare = states.where("id < 0").select("word", "root", "failure")
-    of_words = found.select("row", F.explode("words").alias("word")).join(rare, "word", "left").select(
-        "row",
-        F.col("root").isNotNull().cast("long").alias("known"),
-        root.alias("base"),
-        (root + F.coalesce("failure", F.lit(0.0))).alias("more"),
-    )
-    of_pairs = found.select("row", F.explode("pairs").alias("pair")).join(other_arcs.select("pair", "gain"), "pair").select(
-        "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), F.col("gain").alias("more")
-    )
-    looked_up = of_words.unionAll(of_pairs).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
+            yield pa.RecordBatch.from_arrays([pa.array(word_ids(batch.column("word"), frequent)), batch.column("n")], ["id", "n"])
+
+    words = counts.mapInArrow(identify, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    with held(encoded_texts(docs, frequent).withColumn("row", F.monotonically_increasing_id())) as texts:
+        followed = stored(followers(texts.where("learned = 1")))
+        following = followed.groupBy(F.col("first").alias("id")).agg(F.sum("followers").alias("followers"))
+        left = F.log10(DISCOUNT * F.col("followers") / F.col("n"))
+        chance = (F.col("n") + 1) / F.lit(unseen)
+        states = stored(words.join(following, "id").select("id", "followers", chance.alias("chance"), left.alias("failure")))
+        automaton = frequent_part(states, followed)
+        sent = docs.sparkSession.sparkContext.broadcast(automaton)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, *step in steps(batch):
+                    yield pa.RecordBatch.from_pydict({"row": part.column("row"), "doc_id": part.column("doc_id"), **sent.value.read(*step)})
+
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        plan = f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, words array<long>"
+        found = stored(texts.select("row", "doc_id", "tokens").mapInArrow(read, plan))
+
+        often, rare = states.where("id >= 0"), states.where("id < 0")
+        pairs = learned_steps(texts, len(automaton.gains), rare=False)
+        rare_pairs = stored(learned_steps(texts, len(automaton.gains), rare=True))
+        for column, weight in (("first", "followers"), ("second", "chance")):
+            pairs = pairs.join(F.broadcast(often.select(F.col("id").alias(column), weight)), column)
+            rare_pairs = join_states(rare_pairs, column, states.select("id", weight))
+        none = F.lit(0.0)
+        base = F.log10(F.coalesce("chance", F.lit(1 / unseen)))
+        of_words = found.select("row", F.explode("words").alias("id")).join(rare, "id", "left").select(
+            "row", F.col("chance").isNotNull().cast("long").alias("known"), base.alias("base"), (base + F.coalesce("failure", none)).alias("more")
+        )
+        gain = F.log10(arc_gain(F.col("n"), F.col("followers"), F.col("chance")))
+        of_pairs = [p.select("row", F.lit(0).cast("long").alias("known"), none.alias("base"), gain.alias("more")) for p in (pairs, rare_pairs)]
+        all_parts = of_words.unionAll(of_pairs[0]).unionAll(of_pairs[1])
+        looked_up = stored(all_parts.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "more"))))
     return found.join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+        (F.col("base_score") + F.coalesce("base", none)).alias("base_score"),
+        (F.col("score") + F.coalesce("more", none)).alias("score"),
     )

@@ -113,7 +113,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document, by a model of six sevenths of them."""
     docs = read_table(spark, sf_dir, "documents")
-    return language_model.score_texts(docs, learnable(docs, 7, 2)).withColumn("held_out", held_out(7, 2))
+    return language_model.score_texts(docs, ~held_out(7, 2)).withColumn("held_out", held_out(7, 2))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
