@@ -192,21 +192,30 @@ def learned_steps(texts: DataFrame, head: int, rare: bool) -> DataFrame:
     """``row``, ``first``, ``second`` and ``n`` for each step of each text that was learned ``n`` times.
 
     Either the steps between frequent words, other than those between the first ``head``, or those from or to a rare word.
+    Two frequent words are shuffled as one number, ``first * FREQUENT + second``; steps of other texts than those
+    learned from carry the complement of their ``row``.
     """
+    frequent = FREQUENT
 
     def list_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, first, second, bounds in steps(batch):
                 least = np.minimum(first, second)
                 chosen = np.flatnonzero(least < 0 if rare else (least >= 0) & (np.maximum(first, second) >= head))
-                text = np.searchsorted(bounds, chosen, side="right") - 1
-                for some in np.array_split(np.arange(len(chosen)), 1 + len(chosen) // 100_000):
-                    own = part.select(["row", "learned"]).take(pa.array(text[some]))
-                    yield own.append_column("first", pa.array(first[chosen[some]])).append_column("second", pa.array(second[chosen[some]]))
-
-    listed = texts.select("row", "learned", "tokens").mapInArrow(list_steps, "row long, learned int, first long, second long")
-    alike = Window.partitionBy("first", "second")
-    return listed.withColumn("n", F.sum("learned").over(alike)).where("n > 0").drop("learned")
+                row = part.column("row").to_numpy()
+                row = np.where(part.column("learned").to_numpy() == 1, row, ~row)[np.searchsorted(bounds, chosen, side="right") - 1]
+                first, second = first[chosen], second[chosen]
+                columns = {"row": row} | ({"first": first, "second": second} if rare else {"pair": first * frequent + second})
+                for start in range(0, len(row), 100_000):
+                    yield pa.RecordBatch.from_pydict({name: pa.array(x[start : start + 100_000]) for name, x in columns.items()})
+
+    key = ["first", "second"] if rare else ["pair"]
+    listed = texts.select("row", "learned", "tokens").mapInArrow(list_steps, ", ".join(f"{c} long" for c in ["row", *key]))
+    times = F.count(F.when(F.col("row") >= 0, 1)).over(Window.partitionBy(*key))
+    seen = listed.withColumn("n", times).where("n > 0").withColumn("row", F.greatest("row", F.bitwise_not("row")))
+    if rare:
+        return seen
+    return seen.select("row", F.expr(f"pair div {frequent}").alias("first"), (F.col("pair") % frequent).alias("second"), "n")
 
 
 def join_states(pairs: DataFrame, column: str, states: DataFrame) -> DataFrame:

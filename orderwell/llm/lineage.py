@@ -40,7 +40,7 @@ def _write(df: DataFrame) -> str:
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
     return path
