@@ -109,7 +109,7 @@ clean AS (
   WHERE a.quarantine_reason = '' AND (s.total - s.invalid) * 100.0 >= 80.0 * s.total),
 latest AS (
   SELECT * EXCLUDE (_rank) FROM (
-    SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY loaded_at DESC) AS _rank
+    SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY epoch(loaded_at) // 86400 DESC, _run DESC) AS _rank
     FROM clean WHERE OrderID IS NOT NULL) WHERE _rank = 1)
 SELECT {STORE_COLUMNS} FROM order_store
 WHERE OrderID IS NULL OR OrderID NOT IN (SELECT OrderID FROM latest)
