@@ -263,21 +263,26 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
         plan = f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, words array<long>"
         found = stored(texts.select("row", "doc_id", "tokens").mapInArrow(read, plan))
 
-        often, rare = states.where("id >= 0"), states.where("id < 0")
-        pairs = learned_steps(texts, len(automaton.gains), rare=False)
-        rare_pairs = stored(learned_steps(texts, len(automaton.gains), rare=True))
-        for column, weight in (("first", "followers"), ("second", "chance")):
-            pairs = pairs.join(F.broadcast(often.select(F.col("id").alias(column), weight)), column)
-            rare_pairs = join_states(rare_pairs, column, states.select("id", weight))
-        none = F.lit(0.0)
-        base = F.log10(F.coalesce("chance", F.lit(1 / unseen)))
-        of_words = found.select("row", F.explode("words").alias("id")).join(rare, "id", "left").select(
-            "row", F.col("chance").isNotNull().cast("long").alias("known"), base.alias("base"), (base + F.coalesce("failure", none)).alias("more")
-        )
+        none, nothing = F.lit(0.0), F.lit(0).cast("long")
+
+        def summed(known: Column, base: Column, more: Column, parts: DataFrame) -> DataFrame:
+            """Sums by text, written at once, so that Spark can remove the shuffled steps before the next kind is listed."""
+            return stored(parts.groupBy("row").agg(F.sum(known).alias("known"), F.sum(base).alias("base"), F.sum(more).alias("more")))
+
         gain = F.log10(arc_gain(F.col("n"), F.col("followers"), F.col("chance")))
-        of_pairs = [p.select("row", F.lit(0).cast("long").alias("known"), none.alias("base"), gain.alias("more")) for p in (pairs, rare_pairs)]
-        all_parts = of_words.unionAll(of_pairs[0]).unionAll(of_pairs[1])
-        looked_up = stored(all_parts.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "more"))))
+        weights = (("first", "followers"), ("second", "chance"))
+        with held(learned_steps(texts, len(automaton.gains), rare=True)) as pairs:
+            for column, weight in weights:
+                pairs = join_states(pairs, column, states.select("id", weight))
+            of_rare_pairs = summed(nothing, none, gain, pairs)
+        pairs = learned_steps(texts, len(automaton.gains), rare=False)
+        for column, weight in weights:
+            pairs = pairs.join(F.broadcast(states.where("id >= 0").select(F.col("id").alias(column), weight)), column)
+        of_pairs = summed(nothing, none, gain, pairs)
+    base = F.log10(F.coalesce("chance", F.lit(1 / unseen)))
+    words = found.select("row", F.explode("words").alias("id")).join(states.where("id < 0"), "id", "left")
+    of_words = summed(F.col("chance").isNotNull().cast("long"), base, base + F.coalesce("failure", none), words)
+    looked_up = of_words.unionAll(of_pairs).unionAll(of_rare_pairs).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "more")))
     return found.join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
