@@ -103,7 +103,9 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, crowd: int = CROWD) ->
     ]
     keyed = distinct.select("fingerprint", F.inline(F.array(*masked)))
     sizes = keyed.groupBy("mask", "value").agg(F.count("*").alias("size")).where("size > 1")
-    company = cut(keyed.join(sizes, ["mask", "value"]))
+    # There are many times more masked values than Spark's estimate, which knows nothing of the listing above:
+    # by that estimate it would send them whole to the driver and all tasks.
+    company = cut(keyed.join(sizes.hint("merge"), ["mask", "value"]))
 
     few = company.where(F.col("size") <= crowd).select("mask", "value", F.col("fingerprint").alias("a"))
     pairs = few.join(few.withColumnRenamed("a", "b"), ["mask", "value"]).where(
