@@ -108,7 +108,7 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, crowd: int = CROWD) ->
     company = cut(keyed.join(sizes.hint("merge"), ["mask", "value"]))
 
     few = company.where(F.col("size") <= crowd).select("mask", "value", F.col("fingerprint").alias("a"))
-    pairs = few.join(few.withColumnRenamed("a", "b"), ["mask", "value"]).where(
+    pairs = few.join(few.withColumnRenamed("a", "b").hint("merge"), ["mask", "value"]).where(
         (F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
     )
 

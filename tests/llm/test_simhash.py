@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
+from orderwell.llm import simhash
 from orderwell.llm.components import components
 from orderwell.llm.simhash import covering_masks, drop_near_duplicates, near_duplicates, near_links
 from tests.llm.corpus import SCHEMA, odd_texts, rows, words
@@ -59,6 +61,15 @@ def test_crowded_and_sparse_buckets_give_the_same_groups(spark):
         assert {frozenset(g) for v, g in found.items() if len(g) > 1} == {g for g in expected if len(g) > 1}
 
 
+def test_masked_values_are_not_broadcast(spark, monkeypatch):
+    """Each fingerprint is listed under 31 masks, which Spark's estimate of a table's size leaves out."""
+    monkeypatch.setattr(simhash, "cut", lambda df: df)
+    links = near_links(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.range(1, 200).selectExpr("id as a", "id - 1 as b")
     found = components(links.unionByName(spark.createDataFrame([(5, 5), (None, 3), (900, 901)], "a long, b long"))).collect()
