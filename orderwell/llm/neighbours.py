@@ -2,9 +2,10 @@
 
 Vectors are gathered in posting lists around centroids. A vector near a border
 is put in every list whose centroid is almost as near as its nearest one, so a
-query finds it from either side. A query walks a small graph of centroids, held
-in memory, to its nearest ones and reads their lists until a list's distance
-exceeds the nearest one's by a fixed ratio.
+query finds it from either side. A query reads the lists of its nearest centroids,
+which are held in memory. How many it reads follows from the vectors themselves:
+for some of the queries the true neighbours among the sampled vectors are found by
+comparing all, and the lists read are those that hold nearly all of them.
 
 Largest inner product becomes smallest distance by one more dimension, which
 brings all stored vectors to the same length and is 0 for queries. Lists are
@@ -13,14 +14,14 @@ the queries that read it, and each pair of blocks is one task's work. Vectors
 stored many times are read at most ``k + 1`` times, under their smallest
 identifiers, which are all that can be among the nearest.
 
-Centroids are fitted on a sample of ``SAMPLE`` vectors; every vector is stored.
+Centroids are fitted on a sample of ``SAMPLE`` vectors, and the number of lists to
+read on that and ``TRIED`` queries; every vector is stored.
 Vectors that are NULL, all zero, hold a NULL or non-finite number, or differ
 in length from most others take no part, nor do those without an identifier.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,60 +37,51 @@ MOST_LISTS = 2048
 BLOCK = 4096
 BORDER = 1.08  # a list is given a vector up to this many times its nearest centroid's distance away
 COPIES = 4
-REACH = 1.25  # a query reads lists up to this many times the nearest one's distance away
-LINKS = 12
+TRIED = 512
+FOUND = 0.995  # share of the tried queries' neighbours that the lists read must hold
 
 
 @dataclass
-class CentroidGraph:
-    """Centroids, the length that stored vectors are brought to, links between near centroids, and list sizes."""
+class Centroids:
+    """Centroids, the length that stored vectors are brought to, list sizes, and the number of lists that a query reads."""
 
-    centroids: np.ndarray
+    points: np.ndarray
     length: float
-    links: np.ndarray = field(init=False)
     sizes: dict[int, int] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        near = np.argsort(_distances(self.centroids, self.centroids), 1)[:, 1 : LINKS + 1]
-        # One more link for each closes a ring, so that every centroid can be reached.
-        self.links = np.hstack([near, np.roll(np.arange(len(near)), 1)[:, None]])
+    reach: int = 1
 
     def lists_of(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The lists that each stored vector belongs to."""
         rest = np.sqrt(np.maximum(self.length**2 - (vectors**2).sum(1), 0))
-        distance = np.sqrt(_distances(np.column_stack([vectors, rest]), self.centroids))
+        distance = np.sqrt(_distances(np.column_stack([vectors, rest]), self.points))
         near = np.argsort(distance, 1)[:, :COPIES]
         far = np.take_along_axis(distance, near, 1)
         return [row[d <= d[0] * BORDER] for row, d in zip(near, far, strict=True)]
 
-    def lists_for(self, query: np.ndarray, enough: int) -> list[int]:
-        """The lists that a query reads, nearest first: all within reach, and more until they hold ``enough`` vectors."""
-        point = np.append(query / np.linalg.norm(query) * self.length, 0)
-        wide = max(64, len(self.centroids) // 8)
-        start = 0
-        seen, away = {start}, float(((self.centroids[start] - point) ** 2).sum())
-        open_, best = [(away, start)], [(-away, start)]
-        while open_:
-            away, at = heapq.heappop(open_)
-            if len(best) >= wide and away > -best[0][0]:
-                break
-            new = [x for x in self.links[at].tolist() if x not in seen]
-            seen.update(new)
-            for d, x in zip(((self.centroids[new] - point) ** 2).sum(1).tolist(), new, strict=True):
-                if len(best) < wide or d < -best[0][0]:
-                    heapq.heappush(open_, (d, x))
-                    heapq.heappush(best, (-d, x))
-                    if len(best) > wide:
-                        heapq.heappop(best)
-        found = sorted((-d, x) for d, x in best)
-        out, held = [], 0
-        for away, x in found:
-            if away > found[0][0] * REACH**2 and held >= enough:
-                break
-            out.append(x)
-            held += self.sizes.get(x, 0)
-        # A small store may not have enough in the lists nearby.
-        return out if held >= enough else list(range(len(self.centroids)))
+    def by_distance(self, queries: np.ndarray) -> np.ndarray:
+        """All lists, nearest first, for each query."""
+        unit = queries / np.linalg.norm(queries, axis=1)[:, None]
+        return np.argsort(_distances(np.column_stack([unit * self.length, np.zeros(len(unit))]), self.points), 1)
+
+    def lists_for(self, queries: np.ndarray, enough: int) -> list[np.ndarray]:
+        """The lists that each query reads: the nearest ``reach``, and more until they hold ``enough`` vectors."""
+        sizes = np.array([self.sizes.get(x, 0) for x in range(len(self.points))])
+        near = self.by_distance(queries)
+        filled = (np.cumsum(sizes[near], 1) < enough).sum(1) + 1
+        return [row[: max(self.reach, n)] for row, n in zip(near, filled, strict=True)]
+
+    def try_queries(self, queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> None:
+        """Sets ``reach`` so that the lists read hold nearly all of the ``k`` nearest ``vectors`` of each query."""
+        needed = []
+        for at in range(0, len(queries), 64):
+            part = queries[at : at + 64]
+            scores = part @ vectors.T
+            scores[query_ids[at : at + 64, None] == ids] = -np.inf
+            place = np.argsort(self.by_distance(part), 1)
+            for row, own in zip(scores, place, strict=True):
+                best = np.argsort(-row)[:k]
+                needed += [own[lists].min() for lists in self.lists_of(vectors[best[row[best] > -np.inf]])]
+        self.reach = 1 + int(np.quantile(needed, FOUND, method="higher")) if needed else len(self.points)
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -97,23 +89,24 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0)
 
 
-def fit_centroids(vectors: np.ndarray, lists: int, length: float, rounds: int = 10, seed: int = 5) -> CentroidGraph:
+def fit_centroids(vectors: np.ndarray, lists: int, length: float, rounds: int = 10, seed: int = 5) -> Centroids:
     """Centroids by k-means over sampled vectors."""
     rest = np.sqrt(np.maximum(length**2 - (vectors**2).sum(1), 0))
     points = np.column_stack([vectors, rest])
     random = np.random.default_rng(seed)
     centroids = points[random.choice(len(points), min(lists, len(points)), replace=False)]
     for _ in range(rounds):
-        nearest = _distances(points, centroids).argmin(1)
+        nearest = np.concatenate([_distances(points[i : i + 2048], centroids).argmin(1) for i in range(0, len(points), 2048)])
         count = np.bincount(nearest, minlength=len(centroids))
         total = np.zeros_like(centroids)
         np.add.at(total, nearest, points)
         centroids = np.where(count[:, None] > 0, total / np.maximum(count, 1)[:, None], centroids)
-    return CentroidGraph(centroids, length)
+    return Centroids(centroids, length)
 
 
 def _rows(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+    width = len(column[0]) if len(column) else 0
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width).astype(np.float64)
 
 
 def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
@@ -145,9 +138,17 @@ def nearest(
     result = "query_id long, vec_id long, score double"
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    graph = fit_centroids(_rows(sample), min(MOST_LISTS, -(-total // LIST_SIZE)), float(np.sqrt(longest)))
-    built = vectors.sparkSession.sparkContext.broadcast(graph)
+
+    def sampled(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+        found = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).toArrow()
+        return found["vec_id"].to_numpy(), _rows(found["vector"].combine_chunks())
+
+    ids, sample = sampled(usable, SAMPLE)
+    lists = fit_centroids(sample, min(MOST_LISTS, -(-total // LIST_SIZE)), float(np.sqrt(longest)))
+    tried_ids, tried = sampled(usable.where(is_query), TRIED)
+    # So many of a query's k nearest vectors can be expected in the sample.
+    lists.try_queries(tried, tried_ids, sample, ids, -(-k * len(ids) // total))
+    built = vectors.sparkSession.sparkContext.broadcast(lists)
 
     @F.arrow_udf("array<int>")
     def lists_of(column: pa.Array) -> pa.Array:
@@ -157,13 +158,14 @@ def nearest(
     copies = Window.partitionBy("vector").orderBy("vec_id")
     distinct = usable.dropDuplicates(["vec_id", "vector"]).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     stored = cut(distinct.select("vec_id", "vector", F.explode(lists_of("vector")).alias("list")))
-    graph.sizes = {r["list"]: r["count"] for r in stored.groupBy("list").count().collect()}
-    walked = vectors.sparkSession.sparkContext.broadcast(graph)
+    lists.sizes = {r["list"]: r["count"] for r in stored.groupBy("list").count().collect()}
+    sized = vectors.sparkSession.sparkContext.broadcast(lists)
 
     @F.arrow_udf("array<int>")
     def lists_for(column: pa.Array) -> pa.Array:
         enough = 4 * COPIES * (k + 1)
-        return pa.array([walked.value.lists_for(row, enough) for row in _rows(column)] if len(column) else [], pa.list_(pa.int32()))
+        parts = [sized.value.lists_for(_rows(column.slice(i, 2048)), enough) for i in range(0, len(column), 2048)]
+        return pa.array([x for part in parts for x in part], pa.list_(pa.int32()))
 
     queries = usable.where(is_query).dropDuplicates(["vec_id"])
     asked = cut(queries.select("vec_id", "vector", F.explode(lists_for("vector")).alias("list")))
@@ -197,8 +199,8 @@ def nearest(
         return pa.table({c: np.concatenate([np.zeros(0, kinds[c]), *parts]).astype(kinds[c]) for c, parts in out.items()})
 
     keys = ["list", "asked_block", "stored_block"]
-    left = dealt(asked, asking, graph.sizes, "asked_block", "stored_block").groupBy(*keys)
-    right = dealt(stored, graph.sizes, asking, "stored_block", "asked_block").groupBy(*keys)
+    left = dealt(asked, asking, lists.sizes, "asked_block", "stored_block").groupBy(*keys)
+    right = dealt(stored, lists.sizes, asking, "stored_block", "asked_block").groupBy(*keys)
     found = left.cogroup(right).applyInArrow(compare, result).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -30,6 +30,19 @@ def test_recall_against_comparing_all(spark, monkeypatch):
     assert hits >= 0.9 * 1500
 
 
+def test_recall_with_vectors_of_very_different_lengths(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 20)
+    r = np.random.default_rng(4)
+    points = r.normal(0, 1, (6000, 32)) * np.exp(r.normal(0, 1, (6000, 1)))
+    table = spark.createDataFrame([(i, v.tolist(), 0.0) for i, v in enumerate(points)], "vec_id long, embedding array<double>, score double")
+    found = neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=10).collect()
+    scores = points[::20] @ points.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    true = {(20 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert len(found) == 3000
+    assert len({(x.query_id, x.vec_id) for x in found} & true) >= 0.95 * 3000
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     same = [1.0, 0.0]
     given = [(i, same, 0.0) for i in range(100)] + [(100, [0.5, 0.5], 0.0), (100, [0.5, 0.5], 0.0)]
@@ -43,3 +56,4 @@ def test_fewer_candidates_than_asked_for(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0], 0.0), (1, [2.0, 1.0], 0.0)], KIND)
     assert [tuple(r) for r in neighbours.nearest(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 4.0)]
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).isEmpty()
+    assert neighbours.nearest(table, F.col("vec_id") == 7).isEmpty()
