@@ -23,7 +23,8 @@ def test_the_second_run_finds_what_the_first_one_loaded(spark, tmp_path, capsys)
     try:
         assert run(tmp_path, "day1", "r1", "--store", str(tmp_path / "store")) == 0
         for table in spark.catalog.listTables("orderwell"):
-            spark.sql(f"DROP TABLE orderwell.{table.name}")  # as in a new process; the files stay
+            kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} orderwell.{table.name}")  # as in a new process; the files stay
         assert run(tmp_path, "day2", "r2") == 0
         assert run(tmp_path, "day2", "r2") == 0
         wh = Warehouse.open(spark, str(tmp_path / "kept"))
