@@ -10,7 +10,11 @@ comparing all, and the lists read are those that hold nearly all of them.
 Largest inner product becomes smallest distance by one more dimension, which
 brings all stored vectors to the same length and is 0 for queries. Lists are
 balanced: a long one is split into blocks of about ``BLOCK`` vectors, as are
-the queries that read it, and each pair of blocks is one task's work. Vectors
+the queries that read it, and each pair of blocks is one task's work.
+
+A query first reads the few lists nearest to it. The worst of the ``k`` best found there
+is a bound: from all its other lists only vectors that reach it are returned, so what is
+gathered for a query depends on ``k``, not on the number of lists that it reads. Vectors
 stored many times are read at most ``k + 1`` times, under their smallest
 identifiers, which are all that can be among the nearest.
 
@@ -63,12 +67,12 @@ class Centroids:
         unit = queries / np.linalg.norm(queries, axis=1)[:, None]
         return np.argsort(_distances(np.column_stack([unit * self.length, np.zeros(len(unit))]), self.points), 1)
 
-    def lists_for(self, queries: np.ndarray, enough: int) -> list[np.ndarray]:
-        """The lists that each query reads: the nearest ``reach``, and more until they hold ``enough`` vectors."""
+    def lists_for(self, queries: np.ndarray, enough: int) -> list[list[np.ndarray]]:
+        """The lists that each query reads: first the nearest ones that hold ``enough`` vectors, then the others up to ``reach``."""
         sizes = np.array([self.sizes.get(x, 0) for x in range(len(self.points))])
         near = self.by_distance(queries)
         filled = (np.cumsum(sizes[near], 1) < enough).sum(1) + 1
-        return [row[: max(self.reach, n)] for row, n in zip(near, filled, strict=True)]
+        return [[row[:n], row[n : self.reach]] for row, n in zip(near, filled, strict=True)]
 
     def try_queries(self, queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> None:
         """Sets ``reach`` so that the lists read hold nearly all of the ``k`` nearest ``vectors`` of each query."""
@@ -118,6 +122,31 @@ def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return rows.where(F.size("vector") == (usual.n if usual else 0))
 
 
+def compare(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
+    """The ``k`` stored vectors of ``right`` that score best for each query of ``left``, if they reach its ``bound``."""
+    out = {"query_id": [], "vec_id": [], "score": []}
+    if len(left) and len(right):
+        ids = right["vec_id"].to_numpy()
+        points = _rows(right["vector"].combine_chunks())
+        bounds = left["bound"].to_numpy()
+        for query, vector, bound in zip(left["query_id"].to_numpy(), _rows(left["query"].combine_chunks()), bounds, strict=True):
+            # One fixed order of additions, so that equal vectors get equal scores.
+            scores = np.einsum("nd,d->n", points, vector)
+            scores[ids == query] = -np.inf
+            if len(ids) > k + 1:
+                least = np.partition(scores, len(ids) - k)[len(ids) - k]
+                at = np.flatnonzero(scores >= least)
+            else:
+                at = np.arange(len(ids))
+            best = at[np.lexsort((ids[at], -scores[at]))][:k]
+            best = best[(scores[best] > -np.inf) & (scores[best] >= bound)]
+            out["query_id"].append(np.full(len(best), query))
+            out["vec_id"].append(ids[best])
+            out["score"].append(scores[best])
+    kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
+    return pa.table({c: np.concatenate([np.zeros(0, kinds[c]), *parts]).astype(kinds[c]) for c, parts in out.items()})
+
+
 def _blocks(sizes: dict[int, int], key: Column) -> Column:
     """Number of blocks for the list ``key``."""
     counts = [F.lit(x) for k, n in sizes.items() if n > BLOCK for x in (k, -(-n // BLOCK))]
@@ -161,47 +190,37 @@ def nearest(
     lists.sizes = {r["list"]: r["count"] for r in stored.groupBy("list").count().collect()}
     sized = vectors.sparkSession.sparkContext.broadcast(lists)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<array<int>>")
     def lists_for(column: pa.Array) -> pa.Array:
         enough = 4 * COPIES * (k + 1)
         parts = [sized.value.lists_for(_rows(column.slice(i, 2048)), enough) for i in range(0, len(column), 2048)]
-        return pa.array([x for part in parts for x in part], pa.list_(pa.int32()))
+        return pa.array([x for part in parts for x in part], pa.list_(pa.list_(pa.int32())))
 
     queries = usable.where(is_query).dropDuplicates(["vec_id"])
-    asked = cut(queries.select("vec_id", "vector", F.explode(lists_for("vector")).alias("list")))
-    asking = {r["list"]: r["count"] for r in asked.groupBy("list").count().collect()}
+    queries = cut(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), lists_for("vector").alias("lists")))
 
     def dealt(rows: DataFrame, own: dict[int, int], other: dict[int, int], mine: str, theirs: str) -> DataFrame:
         """Each row in one block of its own side, for every block of the other side."""
-        block = F.pmod(F.xxhash64("vec_id"), _blocks(own, F.col("list"))).cast("int")
+        block = F.pmod(F.xxhash64("query_id" if "query_id" in rows.columns else "vec_id"), _blocks(own, F.col("list"))).cast("int")
         return rows.withColumn(mine, block).withColumn(theirs, F.explode(F.sequence(F.lit(0), _blocks(other, F.col("list")).cast("int") - 1)))
 
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        out = {"query_id": [], "vec_id": [], "score": []}
-        if len(left) and len(right):
-            ids = right["vec_id"].to_numpy()
-            points = _rows(right["vector"].combine_chunks())
-            for query, vector in zip(left["vec_id"].to_numpy(), _rows(left["vector"].combine_chunks()), strict=True):
-                # One fixed order of additions, so that equal vectors get equal scores.
-                scores = np.einsum("nd,d->n", points, vector)
-                scores[ids == query] = -np.inf
-                if len(ids) > k + 1:
-                    least = np.partition(scores, len(ids) - k)[len(ids) - k]
-                    at = np.flatnonzero(scores >= least)
-                else:
-                    at = np.arange(len(ids))
-                best = at[np.lexsort((ids[at], -scores[at]))][:k]
-                best = best[scores[best] > -np.inf]
-                out["query_id"].append(np.full(len(best), query))
-                out["vec_id"].append(ids[best])
-                out["score"].append(scores[best])
-        kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
-        return pa.table({c: np.concatenate([np.zeros(0, kinds[c]), *parts]).astype(kinds[c]) for c, parts in out.items()})
-
-    keys = ["list", "asked_block", "stored_block"]
-    left = dealt(asked, asking, lists.sizes, "asked_block", "stored_block").groupBy(*keys)
-    right = dealt(stored, lists.sizes, asking, "stored_block", "asked_block").groupBy(*keys)
-    found = left.cogroup(right).applyInArrow(compare, result).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    def best(found: DataFrame) -> DataFrame:
+        """The ``k`` best of the rows found for each query, with their ``rank``."""
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        each = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    def compared(asked: DataFrame) -> DataFrame:
+        """The ``k`` best of each list for each query that reads it, if they reach the query's ``bound``."""
+        asking = {r["list"]: r["count"] for r in asked.groupBy("list").count().collect()}
+        keys = ["list", "asked_block", "stored_block"]
+        left = dealt(asked, asking, lists.sizes, "asked_block", "stored_block").groupBy(*keys)
+        right = dealt(stored, lists.sizes, asking, "stored_block", "asked_block").groupBy(*keys)
+        return left.cogroup(right).applyInArrow(lambda asked, stored: compare(asked, stored, k), result)
+
+    first = queries.select("query_id", "query", F.lit(float("-inf")).alias("bound"), F.explode(F.col("lists")[0]).alias("list"))
+    near = cut(best(compared(first)))
+    bounds = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+    bounded = queries.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
+    others = bounded.select("query_id", "query", "bound", F.explode(F.col("lists")[1]).alias("list"))
+    return best(near.drop("rank").unionByName(compared(others))).select("query_id", "rank", "vec_id", "score")

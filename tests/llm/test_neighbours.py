@@ -57,3 +57,23 @@ def test_fewer_candidates_than_asked_for(spark):
     assert [tuple(r) for r in neighbours.nearest(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 4.0)]
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).isEmpty()
     assert neighbours.nearest(table, F.col("vec_id") == 7).isEmpty()
+
+
+def test_far_lists_return_only_what_can_be_among_the_nearest(spark, monkeypatch):
+    """Vectors without any grouping, so that each query reads most of the lists."""
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 20)
+    returned = spark.sparkContext.accumulator(0)
+    compare = neighbours.compare
+
+    def counted(*given, **options):
+        found = compare(*given, **options)
+        returned.add(len(found))
+        return found
+
+    monkeypatch.setattr(neighbours, "compare", counted)
+    points = np.random.default_rng(6).normal(0, 1, (6000, 24))
+    table = spark.createDataFrame([(i, v.tolist(), 0.0) for i, v in enumerate(points)], "vec_id long, embedding array<double>, score double")
+    found = neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=10).collect()
+    assert len(found) == 3000
+    # Ten from every list that is read would be some 1,000 for each of the 300 queries.
+    assert returned.value < 300 * 400
