@@ -93,3 +93,25 @@ def test_a_staged_load_keeps_the_ranges(spark, stored):
     sinks.staged_upsert(stored, "orders", _orders(spark, ["A", "O0001"], "r2"), "r2")
     assert len(before - {part.folder for part in stored.parts("orders")}) == 1
     assert _runs(stored)["r2"] == ["A", "O0001"]
+
+
+def test_each_row_is_shuffled_once(spark, stored):
+    """Rows are dealt to the tasks that write them, and replaced there."""
+    batch = _orders(spark, ["O0001", "O0001", "new", None], "r2")
+    rows = loads.keyed_upsert(stored.read("orders"), batch, "OrderID", lambda both: both.repartition("OrderID"), ())
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    plain = loads.keyed_upsert(stored.read("orders"), batch)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_a_large_range_is_written_by_several_tasks(spark, stored, monkeypatch):
+    assert key_ranges.ROWS_PER_FILE <= 500_000  # a task with millions of rows holds up a whole load
+    monkeypatch.setattr(key_ranges, "ROWS_PER_FILE", 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else these few rows go to one task
+    try:
+        sinks.keyed_upsert(stored, "orders", _orders(spark, ["O0101"], "r2"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    newest = max((part for part in stored.parts("orders") if part.label), key=lambda part: part.number)
+    assert len(stored.read_parts("orders", [newest]).inputFiles()) > 1
+    assert stored.read("orders").count() == 401
