@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderwell.operators import loads
-from orderwell.plans import key_ranges
+from orderwell.plans import jobs, key_ranges
 from orderwell.plans import loads as sinks
 from orderwell.plans.warehouse import Warehouse
 from tests.rows import text_rows
@@ -115,3 +115,21 @@ def test_a_large_range_is_written_by_several_tasks(spark, stored, monkeypatch):
     newest = max((part for part in stored.parts("orders") if part.label), key=lambda part: part.number)
     assert len(stored.read_parts("orders", [newest]).inputFiles()) > 1
     assert stored.read("orders").count() == 401
+
+
+def test_only_keys_that_an_upsert_would_change_are_unsettled(spark):
+    stored = _orders(spark, ["same", "twice", "twice", "other", None], "r1").withColumn("Email", F.when(F.col("OrderID") != "other", F.col("Email")))
+    batch = _orders(spark, ["same", "twice", "other", "new", None], "r1").withColumn("Email", F.when(F.col("OrderID") != "other", F.col("Email")))
+    batch = batch.withColumn("Status", F.when(F.col("OrderID") == "other", F.lit("Delivered")).otherwise(F.col("Status")))
+    stored = stored.withColumn("Status", F.when(F.col("OrderID") == "other", F.lit("Pending")).otherwise(F.col("Status")))
+    assert {row[0] for row in loads.unsettled_keys(batch, stored).collect()} == {"twice", "other", "new"}
+
+
+def test_a_replayed_run_writes_no_range_again(spark, stored):
+    sinks_ = jobs.Sinks(stored)
+    clean = text_rows(spark, {"OrderID": "O0007"}, {"OrderID": "O0300"}, {"OrderID": None})
+    sinks.keyed_upsert(stored, "orders", jobs.store_rows_for_run(sinks_, clean, "r2", T))
+    before = stored.parts("orders")
+    sinks.keyed_upsert(stored, "orders", jobs.store_rows_for_run(sinks_, clean, "r2", T))
+    assert stored.parts("orders") == before
+    assert len(_runs(stored)["r2"]) == 3
