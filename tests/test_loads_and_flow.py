@@ -174,6 +174,19 @@ def test_strict_flow_raises_after_recording_failed_gate(spark):
     assert sinks_.wh.read(jobs.LEDGER).where("run_id = 'r2'").isEmpty()
 
 
+def test_a_batch_in_its_staging_table_is_not_cached_too(spark, monkeypatch):
+    sinks_ = _flow_warehouse(spark, text_rows(spark, {}))
+    batch = text_rows(spark, {}, {})
+
+    def refuse(*args, **more):
+        raise AssertionError("cached")
+
+    monkeypatch.setattr(type(batch), "persist", refuse)
+    assert jobs.daily_gated_load(sinks_, batch, "r1", T2).first()["success"]
+    assert sinks_.wh.read(jobs.STORE).where("run_id = 'r1'").count() == 2
+    assert sinks_.wh.read(jobs.HISTORY).where("run_id = 'r1'").count() == 2
+
+
 def test_alternate_flow_quarantines_invalid_rows(spark):
     sinks_ = _flow_warehouse(spark, text_rows(spark, {}))
     batch = text_rows(spark, *[{}] * 9, {"Email": "no at sign"})

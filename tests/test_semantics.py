@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from orderwell.functions import arithmetic, keys, text
+from orderwell.functions import arithmetic, exports, keys, text
 from orderwell.operators import models, quality
 from tests.rows import text_rows
 
@@ -23,6 +23,15 @@ def test_lenient_numbers(spark):
     assert all(v is None for v in _values(spark, "x", bad, text.to_number))
 
 
+def test_each_export_is_in_the_month_of_its_day(spark):
+    named = ["shop1/orders_20260131.csv", "orders_20260201", "orders_20260230.csv", "orders_202602.csv", "orders_2026-02-01.csv",
+             "orders_20250228 orders_20260228", "orders_19700105", "orders_09990203", "", None]
+    days = _values(spark, "x", named, exports.export_day)
+    for month in {day.replace(day=1) for day in days} | {dt.date(2026, 3, 1)}:
+        found = _values(spark, "x", named, lambda x: F.coalesce(exports.exported_in(x, month), F.lit(False)))
+        assert found == [day.replace(day=1) == month for day in days]
+
+
 def test_final_line_break_fails_strict_patterns(spark):
     # Trailing white space is allowed by the lenient grammar, never by the unsigned one.
     assert _values(spark, "x", ["12\n"], text.to_number) == [12.0]
