@@ -174,6 +174,16 @@ def test_strict_flow_raises_after_recording_failed_gate(spark):
     assert sinks_.wh.read(jobs.LEDGER).where("run_id = 'r2'").isEmpty()
 
 
+def test_a_scored_batch_is_kept_if_asked_for(spark):
+    sinks_ = _flow_warehouse(spark, text_rows(spark, {}))
+    jobs.strict_gated_load(sinks_, text_rows(spark, *[{}] * 9, {"Email": "no at sign"}), "r1", T2, keep_as="first")
+    with pytest.raises(jobs.GateFailed):
+        jobs.strict_gated_load(sinks_, text_rows(spark, {}, {"Status": "{UNKNOWN}"}), "r2", T2, keep_as="second")
+    kept = {name: {r["OrderID"]: r["quarantine_reason"] for r in sinks_.wh.read(name).collect()} for name in ("first", "second")}
+    assert kept["first"] == {f"O{i:04d}": "" for i in range(1, 10)} | {"O0010": "bad_email"}
+    assert kept["second"].keys() == {"O0001", "O0002"} and kept["second"]["O0002"]
+
+
 def test_a_batch_in_its_staging_table_is_not_cached_too(spark, monkeypatch):
     sinks_ = _flow_warehouse(spark, text_rows(spark, {}))
     batch = text_rows(spark, {}, {})
